@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.arith import floor_div, truncated_div
+
 
 def _duration_seconds(size: str) -> int:
     amount, unit = size.split()
@@ -64,23 +66,6 @@ def integer_mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, truncated_div(total, count).cast("int"))
 
 
-def truncated_div(a: Column, b: Column) -> Column:
-    """Integer division of longs truncated toward zero, exact at any magnitude."""
-    magnitude = floor_div(F.abs(a), F.abs(b))
-    return F.when((a < 0) != (b < 0), -magnitude).otherwise(magnitude)
-
-
-def floor_div(a: Column, b) -> Column:
-    """Floor division of a long by a positive long, without floating point."""
-    b = b if isinstance(b, Column) else F.lit(b)
-    return _sql_div(a - F.pmod(a, b), b)
-
-
-def _sql_div(a: Column, b: Column) -> Column:
-    # ``div`` is integral division in Spark SQL; an exact multiple divides exactly.
-    return F.call_function("div", a, b)
-
-
 def closed_windows(metrics: DataFrame, events: DataFrame, time: str = "event_ts",
                    delay: str = "5 seconds") -> DataFrame:
     """Windows a watermark ``delay`` behind the latest event has closed.

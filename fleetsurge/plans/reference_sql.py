@@ -145,3 +145,85 @@ RIDE_VIEW_SURGES_SQL = f"""WITH rides AS (
   FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL),
 {_windowed(300_000_000, source='rides')},
 {_surges('wd', 286, 7000, Z_999)}"""
+
+
+def _floor_div(x: str, n: int) -> str:
+    return f"((({x}) - ((({x}) % {n}) + {n}) % {n}) // {n})"
+
+
+_FIRST_MISSING = "CASE " + " ".join(
+    f"WHEN {c} IS NULL THEN 'missing:{c}'" for c in EVENT_FIELDS) + " END"
+
+VALIDATE_RIDE_EVENTS_SQL = f"""SELECT event_id, published_at, {_FIRST_MISSING} AS error
+FROM ride_events"""
+
+_ORIGIN_US = "epoch_us(TIMESTAMPTZ '2026-09-07 00:00:00+00')"
+
+WINDOW_INDEX_SQL = f"""WITH {VALID_EVENTS}
+SELECT event_id, event_ts,
+       {_ts(f"{_ORIGIN_US} + 300000000 * {_floor_div(f'epoch_us(event_ts) - {_ORIGIN_US}', 300000000)}")} AS window_start,
+       {_floor_div(f'epoch_us(event_ts) - {_ORIGIN_US}', 300000000)} AS window_index
+FROM valid"""
+
+_DAY_PART = """CASE WHEN h IN (17, 18, 19) THEN 'evening'
+            WHEN h IN (20, 21, 22) THEN 'nightlife'
+            WHEN h IN (23, 0, 1) THEN 'late_night'
+            WHEN h IN (7, 8, 9) THEN 'morning_commute'
+            WHEN h IN (11, 12, 13) THEN 'midday'
+            ELSE 'off_peak' END"""
+
+DAY_PART_LABELS_SQL = f"""WITH {VALID_EVENTS},
+t AS (SELECT DISTINCT event_ts FROM valid),
+h AS (SELECT event_ts, CAST(hour(event_ts AT TIME ZONE 'UTC') AS INTEGER) AS h FROM t)
+SELECT event_ts, h AS hour, {_DAY_PART} AS day_part FROM h"""
+
+INCIDENT_SUMMARY_SQL = f"""WITH {VALID_EVENTS},
+f AS (SELECT *, zone = 'Arena Quarter'
+                AND event_ts >= TIMESTAMPTZ '2026-09-10 17:00:00+00'
+                AND event_ts < TIMESTAMPTZ '2026-09-10 20:00:00+00' AS in_zone FROM valid)
+SELECT count(*) AS total_events,
+       count(*) FILTER (WHERE in_zone) AS zone_events,
+       count(*) FILTER (WHERE in_zone AND event_type = 'dropoff') AS zone_dropoffs,
+       coalesce(avg(battery_level) FILTER (WHERE in_zone AND event_type = 'dropoff'), 0.0)
+         AS avg_dropoff_battery
+FROM f"""
+
+UNKNOWN_ZONE_EVENTS_SQL = f"""WITH {VALID_EVENTS},
+named AS (
+  SELECT event_id, 'zone' AS field, zone AS value FROM valid
+  UNION ALL SELECT event_id, 'origin_zone', origin_zone FROM valid
+  UNION ALL SELECT event_id, 'destination_zone', destination_zone FROM valid)
+SELECT event_id, field, value FROM named
+WHERE value NOT IN (SELECT zone FROM zones WHERE active)"""
+
+_SURGES_ONLY = f"""WITH {VALID_EVENTS}, {_windowed(300_000_000)},
+{_surges('wd', 286, 7000, Z_999)}"""
+
+_PERCENT = """CASE WHEN expected_dropoffs <> 0
+            THEN round((dropoff_count - expected_dropoffs)::DOUBLE / expected_dropoffs * 100, 1) END"""
+_PERCENT_INT = """CASE WHEN expected_dropoffs <> 0
+            THEN ((dropoff_count - expected_dropoffs) // expected_dropoffs) * 100 END"""
+
+SURGE_PERCENT_SQL = f"""WITH surges AS ({_SURGES_ONLY})
+SELECT zone, window_time, dropoff_count, expected_dropoffs,
+       {_PERCENT} AS surge_percent, {_PERCENT_INT} AS surge_percent_int
+FROM surges"""
+
+SURGE_QUESTION_TEXT_SQL = f"""WITH surges AS ({_SURGES_ONLY}),
+p AS (SELECT *, {_PERCENT} AS pct, window_time AT TIME ZONE 'UTC' AS wt,
+             CAST(hour(window_time AT TIME ZONE 'UTC') AS INTEGER) AS h FROM surges)
+SELECT zone, window_time,
+       'Dropoff surge in ' || zone || ' at ' || strftime(wt, '%-I:%M %p')
+       || ' (' || strftime(wt, '%H:%M') || ' UTC) during '
+       || replace({_DAY_PART}, '_', ' ')
+       || ' hours. Expected ' || expected_dropoffs || ' dropoffs, saw ' || dropoff_count
+       || ' (' || coalesce(CASE WHEN pct < 0 THEN '-' ELSE '+' END || printf('%.1f', abs(pct)) || '%', 'n/a')
+       || '). Mean battery of parked scooters: ' || avg_battery_level
+       || '%. Which events or gatherings in ' || zone || ' could draw a crowd now?' AS question
+FROM p"""
+
+RETRIEVAL_TEXT_SQL = f"""WITH surges AS ({_SURGES_ONLY})
+SELECT zone, window_time,
+       'Dropoff surge in ' || zone || ' at ' || strftime(window_time AT TIME ZONE 'UTC', '%-I:%M %p')
+       || '. Which events in ' || zone || ' could draw a crowd?' AS search_text
+FROM surges"""
