@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_DIM = 1024
+WRONG_DIMENSION = "wrong dimension:"
 
 EMBEDDED = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
@@ -73,7 +74,7 @@ def _run_model(model, texts: pd.Series, dim: int | None) -> pd.DataFrame:
     for i, vec in results:
         arr = np.asarray(vec, dtype=np.float32)
         if dim is not None and arr.shape != (dim,):
-            errors[i] = f"embedding has {arr.size} elements, expected {dim}"
+            errors[i] = f"{WRONG_DIMENSION} {arr.size} elements, expected {dim}"
         else:
             vectors[i] = arr
     return pd.DataFrame({"embedding": vectors, "error": errors})

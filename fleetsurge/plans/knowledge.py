@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranges import time_ranges
-from ..operators.embed import DEFAULT_DIM, embed, has_letter_or_digit
+from ..operators.embed import DEFAULT_DIM, WRONG_DIMENSION, embed, has_letter_or_digit
 from ..session import new_work_dir
 from ..sources.markdown import file_stem
 from ..sources.markdown import prepare_documents as prepare
@@ -68,7 +68,9 @@ def rebuild_index(docs: DataFrame, target: str, model_factory=None,
     All embeddings are computed and written to a staging table first, while an
     ``observe`` counts loaded and failed files and wrong dimensions; the target
     is replaced only from the complete staging table, so a failure while
-    embedding leaves the old table intact. Failed files are skipped.
+    embedding leaves the old table intact. Failed files are skipped. A vector
+    of the wrong dimension means a misconfigured model and stops the rebuild,
+    as does a run where nothing could be embedded.
     """
     spark = docs.sparkSession
     staging = new_work_dir(spark, "vector_staging")
@@ -78,13 +80,15 @@ def rebuild_index(docs: DataFrame, target: str, model_factory=None,
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("error").isNull()).alias("loaded"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),
-        F.count_if(F.col("embedding").isNotNull() & (F.size("embedding") != dim))
-        .alias("wrong_dimension"))
+        F.count_if(F.col("error").startswith(WRONG_DIMENSION)).alias("wrong_dimension"))
     embedded.select("document_id", "chunk", "embedding", "error").write.mode(
         "overwrite").parquet(staging)
     stats = counts.get
     if stats["wrong_dimension"]:
-        raise ValueError(f"{stats['wrong_dimension']} embeddings are not {dim} long")
+        raise ValueError(f"{stats['wrong_dimension']} embeddings are not {dim} long; "
+                         "the vector table was left unchanged")
+    if stats["total"] and not stats["loaded"]:
+        raise ValueError("no document could be embedded; the vector table was left unchanged")
     loaded = spark.read.parquet(staging).where(F.col("error").isNull()).select(
         "document_id", "chunk", "embedding")
     loaded.write.mode("overwrite").parquet(target)
