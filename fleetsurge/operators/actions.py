@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 DISPATCH = "dispatch_battery_crew"
 MONITOR = "monitor"
 SUPPRESSION_REASON = "Event-driven surge: scooters will spread out after the event"
@@ -119,6 +121,7 @@ def deliver(payloads: DataFrame, outbox: str, sender_factory: Callable[[], objec
     its reply is stored, or NULL with the error when the call fails.
     """
     spark = payloads.sparkSession
+    ship_package(spark)
     requests = (payloads
                 .select(idempotency_key(F.col("zone"), F.col(time)).alias("idempotency_key"),
                         "zone", F.col(time).alias("window_time"),

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 DEFAULT_DIM = 1024
 WRONG_DIMENSION = "wrong dimension:"
 
@@ -106,6 +108,7 @@ def embed(df: DataFrame, text: str, model_factory: Callable[[], object] | None =
     The UDF is marked non-deterministic so the planner evaluates it exactly
     once per row even when later filters read its output.
     """
+    ship_package(df.sparkSession)
     result = embedding_udf(model_factory, dim)(F.col(text))
     staged = df.withColumn("_embedded", result)
     return (staged.withColumn(out, F.col("_embedded.embedding"))

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import HIT
-from ..session import new_work_dir
+from ..session import new_work_dir, ship_package
 from .ordering import number_in_order
 
 DEFAULT_DIM = 1024
@@ -143,6 +143,7 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int = DE
     from pyspark.ml.stat import Summarizer
 
     spark = vectors.sparkSession
+    ship_package(spark)
     work = work or new_work_dir(spark, "cell_index")
     entries = number_in_order(valid_entries(vectors, dim), ["document_id", "chunk"],
                               work + "/ordered", name="entry_id")
@@ -340,6 +341,7 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
     of another dimension or zero get an empty array.
     """
     spark = questions.sparkSession
+    ship_package(spark)
     work = work or new_work_dir(spark, "search")
     asked = questions.select(F.col(key).cast("long").alias("qkey"),
                              F.col(embedding).alias("embedding")).dropDuplicates(["qkey"])

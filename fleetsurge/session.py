@@ -78,3 +78,33 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in local:
         os.makedirs(local, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python on executors (Arrow UDFs, ``mapInPandas``,
+    stateful processors) reference functions of this package. A deployment
+    normally installs the package or passes it with ``--py-files``; when it is
+    not importable there, the package is zipped into the shared work folder
+    and added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = _strip_scheme(new_work_dir(spark, "pyfiles")) + "/fleetsurge.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
