@@ -110,6 +110,12 @@ def _sending(sender_factory: Callable[[], object]):
     return send
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def deliver(payloads: DataFrame, outbox: str, sender_factory: Callable[[], object] | None = None,
             time: str = "window_time") -> DataFrame:
     """Deliver each request at most once per idempotency key and record it in ``outbox``.
@@ -127,12 +133,9 @@ def deliver(payloads: DataFrame, outbox: str, sender_factory: Callable[[], objec
                         "zone", F.col(time).alias("window_time"),
                         F.col("dispatch_json").alias("payload"))
                 .dropDuplicates(["idempotency_key"]))
-    try:
+    if _exists(spark, outbox):
         done = spark.read.parquet(outbox).select("idempotency_key")
         requests = requests.join(done, "idempotency_key", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     if sender_factory is None:
         sent = requests.select("*", F.lit(QUEUED).alias("api_response"),
                                F.lit(None).cast("string").alias("error"))

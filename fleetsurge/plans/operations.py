@@ -111,8 +111,8 @@ def native_actions(policy: DataFrame, slots: DataFrame, payloads: DataFrame, out
             .join(delivered, ["zone", "window_time"], "left")
             .withColumn("crews_assigned", F.coalesce("crews_assigned", F.lit(0))))
     if reasons is not None:
-        rows = rows.join(reasons, ["zone", "window_time"], "left")
-    else:
+        rows = rows.drop("anomaly_reason").join(reasons, ["zone", "window_time"], "left")
+    elif "anomaly_reason" not in rows.columns:
         rows = rows.withColumn("anomaly_reason", F.lit(None).cast("string"))
     return rows.withColumn("ops_summary", ops_summary(rows)).select(*ACTION_COLUMNS)
 
