@@ -377,3 +377,116 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
     return (asked.select("qkey").join(hits, "qkey", "left")
             .select(F.col("qkey").alias(key),
                     F.coalesce(F.col("search_results"), empty).alias("search_results")))
+
+
+# ----------------------------------------------------------------- small indexes
+
+BROADCAST_LIMIT = 64 << 20
+
+_HITS_SCHEMA = T.StructType([
+    T.StructField("qkey", T.LongType()),
+    T.StructField("search_results", T.ArrayType(HIT)),
+])
+
+
+@dataclass
+class BroadcastIndex:
+    """A vector index small enough to ship whole to every task."""
+
+    handle: object   # broadcast of (matrix, norms, document_ids, chunks)
+    dim: int
+    size: int
+
+
+def broadcast_index(vectors: DataFrame, dim: int = DEFAULT_DIM,
+                    limit_bytes: int = BROADCAST_LIMIT) -> BroadcastIndex | None:
+    """Collect and broadcast the index when its measured size is within ``limit_bytes``.
+
+    The size (vectors plus text) is measured first with one aggregate; when it
+    is over the limit, ``None`` is returned and callers use the cell index.
+    Entries are ordered by (document_id, chunk), so the position of an entry
+    breaks score ties.
+    """
+    entries = valid_entries(vectors, dim)
+    size = entries.agg(F.count(F.lit(1)).alias("n"),
+                       F.coalesce(F.sum(F.length("chunk") + F.length("document_id")),
+                                  F.lit(0)).alias("text")).collect()[0]
+    if size["n"] * dim * 4 + size["text"] > limit_bytes:
+        return None
+    rows = entries.orderBy("document_id", "chunk").collect()
+    matrix = np.array([np.asarray(r["embedding"], dtype=np.float32) for r in rows],
+                      dtype=np.float32).reshape(len(rows), dim)
+    norms = np.linalg.norm(matrix.astype(np.float64), axis=1)
+    ids = [r["document_id"] for r in rows]
+    chunks = [r["chunk"] for r in rows]
+    handle = vectors.sparkSession.sparkContext.broadcast((matrix, norms, ids, chunks))
+    return BroadcastIndex(handle, dim, len(rows))
+
+
+def _small_searcher(index: BroadcastIndex, k: int):
+    handle, dim = index.handle, index.dim
+
+    def run(batches):
+        matrix, norms, ids, chunks = handle.value
+        e = matrix.astype(np.float64)
+        for pdf in batches:
+            results = []
+            for vec in pdf["embedding"]:
+                q = np.asarray(vec, dtype=np.float64)
+                if len(e) == 0:
+                    results.append([])
+                    continue
+                scores = (e @ q) / (norms * np.linalg.norm(q))
+                take = min(k, len(scores))
+                # Score descending; entries are stored in (document_id, chunk)
+                # order, so the position breaks ties.
+                order = np.lexsort((np.arange(len(scores)), -scores))[:take]
+                results.append([(ids[i], chunks[i], float(scores[i])) for i in order])
+            yield pd.DataFrame({"qkey": pdf["qkey"].values, "search_results": results})
+    return run
+
+
+def search_broadcast(questions: DataFrame, index: BroadcastIndex, key: str = "question_id",
+                     embedding: str = "embedding", k: int = 3) -> DataFrame:
+    """Exact top-k against a broadcast index: one matrix product per question batch."""
+    ship_package(questions.sparkSession)
+    asked = questions.select(F.col(key).cast("long").alias("qkey"),
+                             F.col(embedding).alias("embedding")).dropDuplicates(["qkey"])
+    valid = asked.where(vector_problem(F.col("embedding"), index.dim).isNull())
+    hits = valid.mapInPandas(_small_searcher(index, k), _HITS_SCHEMA)
+    empty = F.array().cast(T.ArrayType(HIT))
+    return (asked.select("qkey").join(hits, "qkey", "left")
+            .select(F.col("qkey").alias(key),
+                    F.coalesce(F.col("search_results"), empty).alias("search_results")))
+
+
+def exact_search(questions: DataFrame, vectors: DataFrame, key: str = "question_id",
+                 embedding: str = "embedding", k: int = 3, dim: int = DEFAULT_DIM,
+                 limit_bytes: int = BROADCAST_LIMIT, work: str | None = None) -> DataFrame:
+    """Exact top-k: broadcast when the index is measured small, else the cell index."""
+    small = broadcast_index(vectors, dim, limit_bytes)
+    if small is not None:
+        return search_broadcast(questions, small, key, embedding, k)
+    index = build_cell_index(vectors, dim=dim, work=None if work is None else work + "/index")
+    return search(questions, index, key, embedding, k, method="exact", work=work)
+
+
+class ExactSearcher:
+    """Exact top-k over one vector table, for many question sets.
+
+    The index is measured once: a small one is broadcast once, a large one
+    gets a cell index once; each call then searches a set of questions.
+    """
+
+    def __init__(self, vectors: DataFrame, dim: int = DEFAULT_DIM,
+                 limit_bytes: int = BROADCAST_LIMIT, work: str | None = None):
+        self.dim = dim
+        self.small = broadcast_index(vectors, dim, limit_bytes)
+        self.cells = None if self.small is not None else build_cell_index(
+            vectors, dim=dim, work=None if work is None else work + "/index")
+
+    def __call__(self, questions: DataFrame, key: str = "question_id",
+                 embedding: str = "embedding", k: int = 3, work: str | None = None) -> DataFrame:
+        if self.small is not None:
+            return search_broadcast(questions, self.small, key, embedding, k)
+        return search(questions, self.cells, key, embedding, k, method="exact", work=work)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators.actions import DISPATCH, idempotency_key
 from ..operators.embed import embed
 from ..operators.models import OutboxTool, PlaybookAgent, generate, run_agent
-from ..operators.retrieval import build_cell_index, search
+from ..operators.retrieval import ExactSearcher, exact_search
 from ..session import new_work_dir
 from ..sources.markdown import strip
 from ..sources.sinks import materialize
@@ -22,7 +22,7 @@ from ..sources.tables import read_table
 from .knowledge import prepared, rebuild_index
 from .operations import ACTION_COLUMNS, assignments_of, policy_of, sections_of
 from .questions import with_question, with_search_text
-from .search_jobs import grounded_prompt, kb_index, questions
+from .search_jobs import grounded_prompt, questions
 from .surges import zone_surge_detection
 
 ENRICHED_COLUMNS = ["zone", "window_time", "dropoff_count", "expected_dropoffs",
@@ -42,7 +42,8 @@ def top_chunks(hits: str = "search_results", k: int = 3) -> list:
             for i in range(1, k + 1)]
 
 
-def enrich(surges: DataFrame, index, work: str, embedder=None, generator=None) -> DataFrame:
+def enrich(surges: DataFrame, searcher: ExactSearcher, work: str, embedder=None,
+           generator=None) -> DataFrame:
     """Explain each surge; returns the enriched columns plus ``reason_error``.
 
     The question vectors and the generated answers are written before they
@@ -50,9 +51,10 @@ def enrich(surges: DataFrame, index, work: str, embedder=None, generator=None) -
     """
     asked = keyed(with_question(with_search_text(surges)), work + "/surges")
     vectors = embed(asked.select("surge_key", "search_text"), "search_text",
-                    model_factory=embedder, dim=index.dim)
+                    model_factory=embedder, dim=searcher.dim)
     vectors = materialize(vectors, work + "/question_vectors", mode="overwrite")
-    hits = search(vectors, index, key="surge_key", method="exact", work=work + "/search")
+    hits = materialize(searcher(vectors, key="surge_key", work=work + "/search"),
+                       work + "/hits", mode="overwrite")
     prompts = asked.join(hits, "surge_key").withColumn(
         "prompt", grounded_prompt(F.col("question"), F.col("search_results")))
     answered = materialize(generate(prompts, "prompt", model_factory=generator),
@@ -69,8 +71,7 @@ def explain_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     appended to the enriched surges table."""
     work = new_work_dir(spark, "explain")
     table, _ = rebuild_index(prepared(spark, data_dir), work + "/vectors")
-    index = build_cell_index(table, work=work + "/index")
-    enriched = enrich(zone_surge_detection(spark, data_dir), index, work)
+    enriched = enrich(zone_surge_detection(spark, data_dir), ExactSearcher(table, work=work), work)
     return materialize(enriched, work + "/enriched", mode="append").select(*ENRICHED_COLUMNS)
 
 
@@ -79,7 +80,7 @@ def generate_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     with the failure recorded per row. The default model is the extractive
     stand-in; a caller passes its own model factory to :func:`generate`."""
     asked = questions(spark, data_dir).where(F.col("question").isNotNull())
-    hits = search(asked, kb_index(spark, data_dir), method="exact")
+    hits = exact_search(asked, read_table(spark, data_dir, "kb_vectors"))
     prompts = asked.join(hits, "question_id").select(
         "question_id", grounded_prompt(F.col("question"), F.col("search_results")).alias("prompt"))
     return generate(prompts, "prompt").select("question_id", "response", "error")
@@ -120,8 +121,8 @@ def agent_replies_for(enriched: DataFrame, crews: DataFrame, work: str,
 
 def _agent_reply(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     table, _ = rebuild_index(prepared(spark, data_dir), work + "/vectors")
-    index = build_cell_index(table, work=work + "/index")
-    enriched = materialize(enrich(zone_surge_detection(spark, data_dir), index, work),
+    searcher = ExactSearcher(table, work=work)
+    enriched = materialize(enrich(zone_surge_detection(spark, data_dir), searcher, work),
                            work + "/enriched", mode="overwrite")
     return agent_replies_for(enriched, read_table(spark, data_dir, "crews"), work)
 

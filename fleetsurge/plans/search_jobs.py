@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ..functions.ranges import covers, time_ranges
 from ..functions.timefns import minute_of_day
-from ..operators.retrieval import (DEFAULT_DIM, CellIndex, build_cell_index, search,
-                                   validate_vectors)
+from ..operators.retrieval import (DEFAULT_DIM, CellIndex, build_cell_index, exact_search,
+                                   search, validate_vectors)
 from ..session import new_work_dir
 from ..sources.tables import read_table
 
@@ -43,7 +43,7 @@ def questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_top3_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most similar index entries for each question, exactly."""
-    return search(questions(spark, data_dir), kb_index(spark, data_dir), method="exact")
+    return exact_search(questions(spark, data_dir), read_table(spark, data_dir, "kb_vectors"))
 
 
 def approximate_top3_search(spark: SparkSession, data_dir: str) -> DataFrame:

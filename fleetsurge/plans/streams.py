@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.actions import dispatch_payload
-from ..operators.retrieval import CellIndex, build_cell_index, search
+from ..operators.retrieval import ExactSearcher, build_cell_index, search
 from ..schemas import EVENT_FIELDS, SEARCH_RESULTS, WINDOWED_COLUMNS
 from ..session import new_work_dir
 from ..sources.jsonl import load_report
@@ -129,26 +129,36 @@ def stream_load_report(loaded: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- lookups
 
 
-def _search_batch(index: CellIndex, run: StreamRun, method: str):
+def _search_batch(searcher, run: StreamRun):
     def transform(batch: DataFrame, batch_id: int) -> DataFrame:
-        hits = search(batch, index, method=method, work=run.path(f"search-{batch_id}"))
+        hits = searcher(batch, run.path(f"search-{batch_id}"))
         return batch.select("question_id").join(hits, "question_id")
     return transform
 
 
-def question_stream(spark: SparkSession, run: StreamRun, schema, index: CellIndex,
-                    method: str) -> None:
+def question_stream(spark: SparkSession, run: StreamRun, schema, searcher) -> None:
+    """``searcher(questions, work)`` returns ``(question_id, search_results)``."""
     stream = stream_files(spark, run.path("landing"), schema)
     run_available(lambda: start_batch_sink(stream, run.path("hits"), run.path("hits-checkpoint"),
-                                           _search_batch(index, run, method)))
+                                           _search_batch(searcher, run)))
 
 
 def _question_search(spark: SparkSession, data_dir: str, method: str, slices: int) -> DataFrame:
     asked = read_table(spark, data_dir, "surge_questions")
     run = new_run(spark, f"{method}-search-stream")
-    index = build_cell_index(read_table(spark, data_dir, "kb_vectors"), work=run.path("index"))
+    vectors = read_table(spark, data_dir, "kb_vectors")
+    if method == "exact":
+        exact = ExactSearcher(vectors, work=run.path("index"))
+
+        def searcher(questions, work):
+            return exact(questions, work=work)
+    else:
+        index = build_cell_index(vectors, work=run.path("index"))
+
+        def searcher(questions, work):
+            return search(questions, index, method=method, work=work)
     land_in_order(asked, "asked_at", run.path("landing"), slices)
-    question_stream(spark, run, asked.schema, index, method)
+    question_stream(spark, run, asked.schema, searcher)
     return read_batches(spark, run.path("hits"),
                         f"question_id long, search_results {SEARCH_RESULTS.simpleString()}")
 
@@ -192,12 +202,12 @@ def index_documents_stream(spark: SparkSession, data_dir: str,
 # ----------------------------------------------------------------- chained stages
 
 
-def knowledge_index(spark: SparkSession, data_dir: str, run: StreamRun) -> CellIndex:
+def knowledge_index(spark: SparkSession, data_dir: str, run: StreamRun) -> ExactSearcher:
     table, _ = rebuild_index(prepared(spark, data_dir), run.path("kb-vectors"))
-    return build_cell_index(table, work=run.path("kb-index"))
+    return ExactSearcher(table, work=run.path("kb-index"))
 
 
-def explain_stream(spark: SparkSession, run: StreamRun, index: CellIndex) -> None:
+def explain_stream(spark: SparkSession, run: StreamRun, index: ExactSearcher) -> None:
     """Stage 2: surges table -> explained surges table, model outputs stored per batch."""
     surges = read_stream_table(spark, run.path("surges"), SURGE_SCHEMA)
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fleetsurge.operators.retrieval import build_cell_index, search
+from fleetsurge.operators.retrieval import build_cell_index, exact_search, search
 from fleetsurge.plans import search_jobs
 
 
@@ -55,6 +55,15 @@ def test_exact_search_matches_brute_force(spark, data_root, sf):
     same_hits(got, want)
 
 
+def test_cell_path_exact_search_matches_brute_force(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
+    qs_df = search_jobs.questions(spark, d)
+    got = as_dict(exact_search(qs_df, spark.read.parquet(os.path.join(d, "kb_vectors.parquet")),
+                               limit_bytes=0))
+    qs = pd.read_parquet(os.path.join(d, "surge_questions.parquet")).drop_duplicates("question_id")
+    same_hits(got, brute_force(qs, pd.read_parquet(os.path.join(d, "kb_vectors.parquet"))))
+
+
 def test_small_index_edge_cases(spark):
     # Made-up vectors: a tie, a zero vector, a short vector and two valid entries.
     dim = 4
