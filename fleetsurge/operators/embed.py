@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ship_package
+from ..session import ship_package, spread
 
 DEFAULT_DIM = 1024
 WRONG_DIMENSION = "wrong dimension:"
@@ -110,7 +110,7 @@ def embed(df: DataFrame, text: str, model_factory: Callable[[], object] | None =
     """
     ship_package(df.sparkSession)
     result = embedding_udf(model_factory, dim)(F.col(text))
-    staged = df.withColumn("_embedded", result)
+    staged = spread(df).withColumn("_embedded", result)
     return (staged.withColumn(out, F.col("_embedded.embedding"))
             .withColumn(error, F.col("_embedded.error")).drop("_embedded"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ship_package
+from ..session import ship_package, spread
 
 DEFAULT_TIMEOUT = 30.0
 DEFAULT_MAX_ITERATIONS = 10
@@ -88,7 +88,7 @@ def generate(df: DataFrame, prompt: str, model_factory: Callable[[], object] | N
                         errors.append(_describe(exc))
                 yield pd.DataFrame({"response": responses, "error": errors})
 
-    staged = df.withColumn("_generated", _generate.asNondeterministic()(F.col(prompt)))
+    staged = spread(df).withColumn("_generated", _generate.asNondeterministic()(F.col(prompt)))
     return (staged.withColumn(out, F.col("_generated.response"))
             .withColumn(error, F.col("_generated.error")).drop("_generated"))
 
@@ -145,7 +145,7 @@ def run_agent(df: DataFrame, agent_factory: Callable[[], object], inputs: list[s
                 yield pd.DataFrame({"response": responses, "error": errors})
 
     packed = F.struct(*[F.col(f.name) for f in fields.fields])
-    staged = df.withColumn("_agent", _run.asNondeterministic()(packed))
+    staged = spread(df).withColumn("_agent", _run.asNondeterministic()(packed))
     return (staged.withColumn(out, F.col("_agent.response"))
             .withColumn(error, F.col("_agent.error")).drop("_agent"))
 

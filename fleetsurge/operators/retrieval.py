@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import HIT
-from ..session import new_work_dir, ship_package
+from ..session import new_work_dir, ship_package, spread
 from .ordering import number_in_order
 
 DEFAULT_DIM = 1024
@@ -149,7 +149,7 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int = DE
                               work + "/ordered", name="entry_id")
     entries.write.mode("overwrite").parquet(work + "/entries0")
     entries = spark.read.parquet(work + "/entries0")
-    units = entries.select("entry_id", "embedding").mapInPandas(
+    units = spread(entries.select("entry_id", "embedding")).mapInPandas(
         lambda it: _unit_rows(it, dim), _UNIT_SCHEMA)
     units.write.mode("overwrite").parquet(work + "/units")
     units = spark.read.parquet(work + "/units")
@@ -349,9 +349,10 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
     asked = spark.read.parquet(work + "/questions")
     valid = asked.where(vector_problem(F.col("embedding"), index.dim).isNull())
     if method == "exact":
-        probes = valid.mapInPandas(_prober(index, k, None), _PROBE_SCHEMA)
+        probes = spread(valid).mapInPandas(_prober(index, k, None), _PROBE_SCHEMA)
     elif method == "approximate":
-        probes = valid.mapInPandas(_prober(index, num_candidates, num_candidates), _PROBE_SCHEMA)
+        probes = spread(valid).mapInPandas(_prober(index, num_candidates, num_candidates),
+                                           _PROBE_SCHEMA)
     else:
         raise ValueError(method)
     probes.write.mode("overwrite").parquet(work + "/probes")
@@ -453,7 +454,7 @@ def search_broadcast(questions: DataFrame, index: BroadcastIndex, key: str = "qu
     asked = questions.select(F.col(key).cast("long").alias("qkey"),
                              F.col(embedding).alias("embedding")).dropDuplicates(["qkey"])
     valid = asked.where(vector_problem(F.col("embedding"), index.dim).isNull())
-    hits = valid.mapInPandas(_small_searcher(index, k), _HITS_SCHEMA)
+    hits = spread(valid).mapInPandas(_small_searcher(index, k), _HITS_SCHEMA)
     empty = F.array().cast(T.ArrayType(HIT))
     return (asked.select("qkey").join(hits, "qkey", "left")
             .select(F.col("qkey").alias(key),

@@ -108,3 +108,17 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Give heavy per-row work at least one partition per core.
+
+    A small input (one file, one row group) reads as a single partition; a
+    Python stage over it would run in one task. Such inputs are
+    round-robin repartitioned; inputs that already have enough partitions,
+    as large tables do, are left alone.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
