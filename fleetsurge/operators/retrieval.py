@@ -29,12 +29,14 @@ attached to the final top-k by a join.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +44,8 @@ from ..schemas import HIT
 from ..session import new_work_dir, ship_package, spread
 from .ordering import number_in_order
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DIM = 1024
 DEFAULT_CELLS = 64
 ENTRY_BLOCK = 4096
@@ -91,11 +95,6 @@ class CellIndex:
     radii: np.ndarray
 
 
-_UNIT_SCHEMA = T.StructType([
-    T.StructField("entry_id", T.LongType()),
-    T.StructField("unit", T.ArrayType(T.DoubleType())),
-])
-
 _ASSIGN_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()),
     T.StructField("unit", T.ArrayType(T.DoubleType())),
@@ -111,13 +110,6 @@ def _stack(series: pd.Series, dim: int) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series])
 
 
-def _unit_rows(batches, dim):
-    for pdf in batches:
-        x = _stack(pdf["embedding"], dim)
-        x = x / np.linalg.norm(x, axis=1, keepdims=True)
-        yield pd.DataFrame({"entry_id": pdf["entry_id"].values, "unit": list(x)})
-
-
 def _assigner(current: np.ndarray, previous: np.ndarray | None, dim: int):
     def assign(batches):
         for pdf in batches:
@@ -135,43 +127,82 @@ def _assigner(current: np.ndarray, previous: np.ndarray | None, dim: int):
     return assign
 
 
+SEED_SAMPLE = 20_000
+
+_ENTRY_UNIT_SCHEMA = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("document_id", T.StringType()),
+    T.StructField("chunk", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("unit", T.ArrayType(T.DoubleType())),
+])
+
+
+def _with_units(dim: int):
+    def run(batches):
+        for pdf in batches:
+            x = _stack(pdf["embedding"], dim)
+            if len(x):
+                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+            yield pdf.assign(unit=list(x))
+    return run
+
+
+def kmeans_plus_plus(x: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ seeds on unit rows with cosine distance (Arthur and Vassilvitskii, 2007)."""
+    rng = np.random.default_rng(seed)
+    centres = [x[rng.integers(len(x))]]
+    dist = 1.0 - x @ centres[0]
+    for _ in range(1, k):
+        weights = np.clip(dist, 0.0, None)
+        total = weights.sum()
+        pick = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=weights / total)
+        centres.append(x[pick])
+        dist = np.minimum(dist, 1.0 - x @ x[pick])
+    return np.array(centres)
+
+
 def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int = DEFAULT_CELLS,
                      seed: int = 7, max_passes: int = 60, work: str | None = None) -> CellIndex:
-    """Build the cell index of a vector table; entries and cells are written to ``work``."""
-    from pyspark.ml.clustering import KMeans
+    """Build the cell index of a vector table; entries and cells are written to ``work``.
+
+    Seeds come from k-means++ on a bounded sample of the unit vectors (the
+    whole index when it has at most ``SEED_SAMPLE`` entries); Lloyd passes
+    over all entries then run in Spark until no entry changes cell.
+    """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
     spark = vectors.sparkSession
     ship_package(spark)
     work = work or new_work_dir(spark, "cell_index")
-    entries = number_in_order(valid_entries(vectors, dim), ["document_id", "chunk"],
+    ordered = number_in_order(valid_entries(vectors, dim), ["document_id", "chunk"],
                               work + "/ordered", name="entry_id")
-    entries.write.mode("overwrite").parquet(work + "/entries0")
-    entries = spark.read.parquet(work + "/entries0")
-    units = spread(entries.select("entry_id", "embedding")).mapInPandas(
-        lambda it: _unit_rows(it, dim), _UNIT_SCHEMA)
-    units.write.mode("overwrite").parquet(work + "/units")
-    units = spark.read.parquet(work + "/units")
-    n = units.count()
+    counted = Observation("entries")
+    (spread(ordered.select("entry_id", "document_id", "chunk", "embedding"))
+     .mapInPandas(_with_units(dim), _ENTRY_UNIT_SCHEMA)
+     .observe(counted, F.count(F.lit(1)).alias("n"))
+     .write.mode("overwrite").parquet(work + "/entries0"))
+    n = counted.get["n"]
     if n == 0:
         raise ValueError("the vector table has no valid entries")
+    staged = spark.read.parquet(work + "/entries0")
+    entries = staged.drop("unit")
+    units = staged.select("entry_id", "unit")
+    fraction = min(1.0, SEED_SAMPLE / n)
+    picked = units.sample(fraction=fraction, seed=seed) if fraction < 1.0 else units
+    sample = np.array([r["unit"] for r in picked.limit(SEED_SAMPLE).collect()])
+    distinct = np.unique(sample, axis=0)
     # Entries that share a vector cannot sit in different cells, so the cell
     # count is also capped by the number of distinct vectors.
-    k = min(cells, n, units.select("unit").distinct().count())
-    features = units.select("entry_id", array_to_vector("unit").alias("features"))
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=30,
-                   featuresCol="features").fit(features)
-    seeds = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    seeds = seeds / np.linalg.norm(seeds, axis=1, keepdims=True)
-    # k-means may return fewer centres than asked; the missing cells start
-    # empty and are seeded below from the entries farthest from any centre.
-    current = np.zeros((k, dim))
-    current[: len(seeds)] = seeds[:k]
+    k = min(cells, n, len(distinct))
+    current = kmeans_plus_plus(distinct, k, seed)
     previous = None
     assigned = None
     converged = False
-    for _ in range(max_passes):
+    started = time.perf_counter()
+    log.info("cell index: %d entries, %d cells, k-means seeded", n, k)
+    for step in range(max_passes):
         assigned = units.mapInPandas(_assigner(current, previous, dim), _ASSIGN_SCHEMA)
         stats = (assigned.groupBy("cell")
                  .agg(Summarizer.sum(array_to_vector("unit")).alias("total"),
@@ -179,6 +210,8 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int = DE
                       F.sum("changed").alias("changed"))
                  .collect())
         changed = sum(r["changed"] for r in stats)
+        log.info("cell index: pass %d, %d entries changed cell, %.1f s", step, changed,
+                 time.perf_counter() - started)
         totals = {r["cell"]: np.asarray(r["total"].toArray()) for r in stats}
         empty = [c for c in range(k) if c not in totals]
         new = current.copy()
