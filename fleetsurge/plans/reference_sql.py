@@ -227,3 +227,13 @@ SELECT zone, window_time,
        'Dropoff surge in ' || zone || ' at ' || strftime(window_time AT TIME ZONE 'UTC', '%-I:%M %p')
        || '. Which events in ' || zone || ' could draw a crowd?' AS search_text
 FROM surges"""
+
+COLLAPSED_RIDE_EVENTS_SQL = f"""WITH {VALID_EVENTS}
+SELECT {", ".join(EVENT_FIELDS)}, min(published_at) AS published_at, count(*) AS deliveries
+FROM valid GROUP BY {", ".join(EVENT_FIELDS)}"""
+
+ZONE_SURGE_DAILY_SUMMARY_SQL = f"""WITH surges AS ({_SURGES_ONLY})
+SELECT zone, CAST(window_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS surges,
+       CAST(sum(dropoff_count - expected_dropoffs) AS BIGINT) AS excess_dropoffs,
+       min(avg_battery_level) AS lowest_battery
+FROM surges GROUP BY zone, CAST(window_time AT TIME ZONE 'UTC' AS DATE)"""

@@ -110,7 +110,19 @@ def unknown_zone_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.join(active, on="value", how="left_anti").select("event_id", "field", "value")
 
 
-__all__ = [
-    "EVENT_FIELDS", "split_valid", "validate_ride_events", "window_index", "day_part_labels",
-    "incident_summary", "unknown_zone_events",
-]
+def collapse_resent(events: DataFrame) -> DataFrame:
+    """Valid events with exact repeats and re-sent copies collapsed to the first arrival.
+
+    Rows equal in all eleven event fields are one event; the earliest
+    ``published_at`` is kept and the number of deliveries counted. A plain
+    aggregation, so each hot key is combined map-side before the shuffle.
+    """
+    return (valid_events(events)
+            .groupBy(*EVENT_FIELDS)
+            .agg(F.min("published_at").alias("published_at"),
+                 F.count(F.lit(1)).alias("deliveries")))
+
+
+def collapsed_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct valid ride event once, with its first arrival and delivery count."""
+    return collapse_resent(read_table(spark, data_dir, "ride_events"))

@@ -167,3 +167,16 @@ def ride_view_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone surge detection over the shared ``events`` table seen as rides."""
     rides = ride_view(read_table(spark, data_dir, "events"))
     return surges_from_windows(dropoff_windows(rides))
+
+
+def daily_summary(found: DataFrame) -> DataFrame:
+    """Per zone and UTC day: surges, total dropoffs above expected, lowest mean battery."""
+    return (found.groupBy("zone", F.to_date("window_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("surges"),
+                 F.sum(F.col("dropoff_count") - F.col("expected_dropoffs")).alias("excess_dropoffs"),
+                 F.min("avg_battery_level").alias("lowest_battery")))
+
+
+def zone_surge_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily operations review of zone surges."""
+    return daily_summary(zone_surges(spark, data_dir))

@@ -13,6 +13,7 @@ CASES = [
     (questions.surge_percent, ref.SURGE_PERCENT_SQL, 1),
     (questions.surge_question_text, ref.SURGE_QUESTION_TEXT_SQL, 1),
     (questions.retrieval_text, ref.RETRIEVAL_TEXT_SQL, 1),
+    (ride_events.collapsed_ride_events, ref.COLLAPSED_RIDE_EVENTS_SQL, 1),
 ]
 
 

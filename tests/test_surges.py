@@ -17,6 +17,7 @@ CASES = [
     ("hourly_zone_surges", ref.HOURLY_ZONE_SURGES_SQL, 1),
     ("event_type_surges", ref.EVENT_TYPE_SURGES_SQL, 1),
     ("ride_view_surges", ref.RIDE_VIEW_SURGES_SQL, 1),
+    ("zone_surge_daily_summary", ref.ZONE_SURGE_DAILY_SUMMARY_SQL, 1),
 ]
 
 
