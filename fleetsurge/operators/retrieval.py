@@ -127,7 +127,7 @@ def _assigner(current: np.ndarray, previous: np.ndarray | None, dim: int):
     return assign
 
 
-SEED_SAMPLE = 20_000
+SEED_SAMPLE = 8192
 
 _ENTRY_UNIT_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()),
@@ -191,7 +191,8 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int = DE
     units = staged.select("entry_id", "unit")
     fraction = min(1.0, SEED_SAMPLE / n)
     picked = units.sample(fraction=fraction, seed=seed) if fraction < 1.0 else units
-    sample = np.array([r["unit"] for r in picked.limit(SEED_SAMPLE).collect()])
+    sample = np.array([r["unit"] for r in picked.limit(SEED_SAMPLE).collect()],
+                      dtype=np.float32).astype(np.float64)
     distinct = np.unique(sample, axis=0)
     # Entries that share a vector cannot sit in different cells, so the cell
     # count is also capped by the number of distinct vectors.
