@@ -118,3 +118,23 @@ def test_document_stream_appends_raw_chunks(spark, sf001):
     assert got.count() == ok.count()
     assert same(got.select("chunk"), ok.select(F.col("content").alias("chunk")))
     assert os.path.sep not in "".join(r.document_id for r in got.select("document_id").collect())
+
+
+def test_action_stream_restart_delivers_once(spark, sf001):
+    from fleetsurge.plans.streams import action_stream, surge_stream
+    events = read_table(spark, sf001, "ride_events")
+    crews = read_table(spark, sf001, "crews")
+    parts = stage_in_order(events, "published_at", 8)
+    run = streams.new_run(spark, "actions-restart")
+    land(spark, parts, run.path("landing"), 0, 5)
+    surge_stream(spark, run, events.schema)
+    action_stream(spark, run, "surges", crews)
+    land(spark, parts, run.path("landing"), 5)
+    surge_stream(spark, run, events.schema)
+    action_stream(spark, run, "surges", crews)
+    found = spark.read.parquet(run.path("surges"))
+    actions = spark.read.parquet(run.path("actions")).drop("batch_id")
+    assert actions.count() == found.count()
+    assert same(actions.select("zone", "window_time"), found.select("zone", "window_time"))
+    outbox = spark.read.parquet(run.path("outbox"))
+    assert outbox.count() == outbox.select("idempotency_key").distinct().count() == found.count()
