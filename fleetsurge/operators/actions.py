@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.timefns import utc_text
 from ..session import ship_package
 
 DISPATCH = "dispatch_battery_crew"
@@ -79,7 +80,7 @@ def dispatch_payload(policy: DataFrame, assignments: DataFrame,
 
 def idempotency_key(zone: Column, when: Column) -> Column:
     """``zone|yyyy-MM-dd HH:mm:ss.SSSSSS`` (UTC), one delivery per key."""
-    return F.concat(zone, F.lit("|"), F.date_format(when, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return F.concat(zone, F.lit("|"), utc_text(when))
 
 
 _DELIVERY = T.StructType([

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefns import day_part
+from ..functions.timefns import day_part, utc_hour
 from ..operators.windows import window_index as window_index_of
 from ..operators.windows import window_start_of
 from ..schemas import EVENT_FIELDS
@@ -70,7 +70,7 @@ def day_part_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid event times with their UTC hour and day part."""
     events = valid_events(read_table(spark, data_dir, "ride_events"))
     times = events.select("event_ts").distinct()
-    return times.select("event_ts", F.hour("event_ts").alias("hour"),
+    return times.select("event_ts", utc_hour(F.col("event_ts")).alias("hour"),
                         day_part(F.col("event_ts")).alias("day_part"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefns import utc_date, utc_instant
 from ..operators.anomaly import (detect_anomalies, flatten_result, season_phase,
                                  select_surges)
 from ..operators.windows import closed_windows, fill_gaps, window_metrics
@@ -136,7 +137,7 @@ def event_type_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per event type of the shared ``events`` table, scored per type."""
     events = (read_table(spark, data_dir, "events")
               .where(F.col("ts").isNotNull() & F.col("event_type").isNotNull())
-              .select("event_type", F.col("ts").cast("timestamp").alias("event_ts")))
+              .select("event_type", utc_instant(F.col("ts")).alias("event_ts")))
     counts = window_metrics(events, keys=["event_type"], size="1 hour", count_name="event_count",
                             avg_of=None, distinct_of=None)
     scored = detect_anomalies(counts, value="event_count", keys=["event_type"],
@@ -160,7 +161,7 @@ def ride_view(events: DataFrame) -> DataFrame:
                  .otherwise(F.lit(PICKUP)).alias("event_type"),
                 F.col("user_id").cast("string").alias("vehicle_id"),
                 F.get_json_object("props", "$.k").try_cast("int").alias("battery_level"),
-                F.col("ts").cast("timestamp").alias("event_ts")))
+                utc_instant(F.col("ts")).alias("event_ts")))
 
 
 def ride_view_surges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,7 @@ def ride_view_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary(found: DataFrame) -> DataFrame:
     """Per zone and UTC day: surges, total dropoffs above expected, lowest mean battery."""
-    return (found.groupBy("zone", F.to_date("window_time").alias("day"))
+    return (found.groupBy("zone", utc_date(F.col("window_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("surges"),
                  F.sum(F.col("dropoff_count") - F.col("expected_dropoffs")).alias("excess_dropoffs"),
                  F.min("avg_battery_level").alias("lowest_battery")))

@@ -1,7 +1,9 @@
 """Spark session settings the library relies on, and the shared work folder.
 
-Every time computation in the library (window alignment, day parts, clock
-formatting) assumes the session time zone is UTC. Jobs that need durable
+Time computations in the library (window alignment, day parts, clock
+formatting, idempotency keys) work in UTC from epoch values, whatever the
+session time zone; sessions built here still use UTC so that displayed
+timestamps read the same. Jobs that need durable
 intermediate state (streaming checkpoints, outbox and result tables, lineage
 cuts) write under the cluster's shared checkpoint folder, read from
 ``spark.checkpoint.dir``.

@@ -47,3 +47,22 @@ def test_future_points_do_not_change_earlier_verdicts(spark, sf001):
     full = detect_anomalies(windows).where(F.col("window_time") <= cut)
     cols = ["zone", "window_time", F.col("anomaly_result").alias("r")]
     assert early.select(*cols).exceptAll(full.select(*cols)).count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from fleetsurge.plans import operations, questions, ride_events
+
+    jobs = [questions.surge_question_text, ride_events.day_part_labels, surges.event_type_surges,
+            surges.zone_surge_daily_summary, questions.retrieval_text]
+    before = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    keys_before = sorted(r.idempotency_key for r in
+                         operations.deliver_dispatch(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+        keys_after = sorted(r.idempotency_key for r in
+                            operations.deliver_dispatch(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert keys_before == keys_after and keys_before
