@@ -3,6 +3,8 @@ times they state, embed them and rebuild the vector table."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ..sources.tables import read_table
 from .questions import with_search_text
 from .surges import zone_surges
 
+log = logging.getLogger(__name__)
+
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(read_table(spark, data_dir, "kb_documents"))
@@ -84,6 +88,7 @@ def rebuild_index(docs: DataFrame, target: str, model_factory=None,
     embedded.select("document_id", "chunk", "embedding", "error").write.mode(
         "overwrite").parquet(staging)
     stats = counts.get
+    log.info("vector index rebuild: %s", stats)
     if stats["wrong_dimension"]:
         raise ValueError(f"{stats['wrong_dimension']} embeddings are not {dim} long; "
                          "the vector table was left unchanged")

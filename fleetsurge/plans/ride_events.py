@@ -3,6 +3,8 @@ incident summaries and zone-list checks."""
 
 from __future__ import annotations
 
+import logging
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from ..session import new_work_dir
 from ..sources.events import first_missing, valid_events
 from ..sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 WINDOW_ORIGIN = dt.datetime(2026, 9, 7, tzinfo=dt.timezone.utc)
 INCIDENT_ZONE = "Arena Quarter"
 INCIDENT_START = dt.datetime(2026, 9, 10, 17, 0, tzinfo=dt.timezone.utc)
@@ -41,6 +45,7 @@ def split_valid(events: DataFrame, target: str) -> tuple[DataFrame, dict]:
                  .otherwise(F.lit("quarantine")))
      .write.mode("overwrite").partitionBy("status").parquet(target))
     written = events.sparkSession.read.parquet(target)
+    log.info("validated ride events: %s", counts.get)
     return written, counts.get
 
 

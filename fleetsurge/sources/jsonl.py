@@ -9,10 +9,15 @@ Unknown extra fields are ignored; a JSON null counts as missing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..schemas import EVENT_FIELDS, EVENT_SCHEMA, STRING_FIELDS
+from .markdown import WHITESPACE_CLASS
+
+log = logging.getLogger(__name__)
 
 INTEGER_FIELDS = ["battery_level"]
 NUMBER_FIELDS = ["ride_duration_minutes", "ride_cost"]
@@ -23,7 +28,7 @@ _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 def is_blank(line: Column) -> Column:
     """True for a line holding only white space (or nothing)."""
-    return line.rlike(r"^\s*$")
+    return line.rlike(rf"\A{WHITESPACE_CLASS}*\z")
 
 
 def _field(v: Column, name: str) -> Column:
@@ -118,6 +123,7 @@ def ingest_lines(lines: DataFrame, target: str, dry_run: bool = False) -> tuple[
                  .otherwise(F.lit("quarantine")))
      .write.mode("overwrite").partitionBy("outcome").parquet(target))
     written = lines.sparkSession.read.parquet(target)
+    log.info("loaded ride event lines: %s", counts.get)
     return written, counts.get
 
 

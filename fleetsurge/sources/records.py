@@ -9,6 +9,8 @@ rather than loaded with NULLs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ..schemas import EVENT_FIELDS
 from ..sources.events import is_valid_event
 from .jsonl import event_json, line_reason, typed_fields
 
+log = logging.getLogger(__name__)
+
 
 def to_records(events: DataFrame, key: str = "rider_email",
                keep: list[str] = ()) -> DataFrame:
@@ -54,6 +58,7 @@ def publish(events: DataFrame, target: str, format: str = "parquet", replace: bo
     else:
         writer = records.write.format(format).options(**(options or {}))
         writer.mode("overwrite" if replace else "append").save(target)
+    log.info("published ride records%s: %s", " (dry run)" if dry_run else "", counts.get)
     return counts.get
 
 
