@@ -138,3 +138,27 @@ def test_action_stream_restart_delivers_once(spark, sf001):
     assert same(actions.select("zone", "window_time"), found.select("zone", "window_time"))
     outbox = spark.read.parquet(run.path("outbox"))
     assert outbox.count() == outbox.select("idempotency_key").distinct().count() == found.count()
+
+
+def test_approximate_stream_equals_exact_on_small_index(spark, sf001):
+    # The sf0.01 vector table has fewer than 500 valid entries, so the
+    # candidate budget covers the whole index.
+    got = streams.approximate_question_search_stream(spark, sf001, slices=2)
+    assert got.count() == read_table(spark, sf001, "surge_questions").count()
+    same_hits(as_dict(got), as_dict(search_jobs.exact_top3_search(spark, sf001)))
+
+
+def test_explain_stage_keeps_each_surge_once(spark, sf001):
+    from fleetsurge.plans.streams import explain_stream, knowledge_index, surge_stream
+    events = read_table(spark, sf001, "ride_events")
+    run = streams.new_run(spark, "explain-once")
+    land(spark, stage_in_order(events, "published_at", 4), run.path("landing"))
+    surge_stream(spark, run, events.schema)
+    explain_stream(spark, run, knowledge_index(spark, sf001, run))
+    found = spark.read.parquet(run.path("surges"))
+    enriched = spark.read.parquet(run.path("enriched"))
+    cols = ["zone", "window_time", "dropoff_count", "expected_dropoffs", "avg_battery_level",
+            "unique_vehicles"]
+    assert enriched.count() == found.count()
+    assert same(enriched.select(*cols), found.select(*cols))
+    assert enriched.where(F.col("anomaly_reason").isNull()).count() == 0
