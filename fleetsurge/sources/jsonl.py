@@ -132,3 +132,20 @@ def event_json(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[
         (F.unix_millis(F.col(c)) if c in MILLIS_FIELDS else F.col(c)).alias(c)
         for c in EVENT_FIELDS]))
+
+
+def read_jsonl_files(spark, path: str, glob: str | None = None) -> DataFrame:
+    """JSON-lines files as ``(source_file, line_no, line)`` rows, one per line.
+
+    Each file is read whole and split into lines (numbered from 1), so line
+    numbers are exact; a file is one task, which bounds the work per task by
+    the file size. CRLF line ends are read as LF. The empty string after a
+    final newline is a blank line, which loading skips.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True,
+                            pathGlobFilter=glob).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+        F.col("value").alias("text"))
+    lines = files.select("source_file", F.posexplode(
+        F.split(F.regexp_replace("text", "\r\n", "\n"), "\n")).alias("pos", "line"))
+    return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

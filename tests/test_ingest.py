@@ -133,3 +133,35 @@ def test_records_keep_key_order(spark, sf001, tmp_path):
     ts = allrec.value.map(lambda b: json.loads(b.decode())["event_ts"])
     for _, group in ts.groupby(allrec.key):
         assert list(group) == sorted(group)
+
+
+def test_jsonl_files_round_trip(spark, sf001, tmp_path):
+    from fleetsurge.plans.ingest import export_jsonl
+    from fleetsurge.sources.jsonl import read_jsonl_files
+
+    events = spark.read.parquet(os.path.join(sf001, "ride_events.parquet"))
+    export_jsonl(events, str(tmp_path / "jsonl"), str(tmp_path / "work"))
+    lines = read_jsonl_files(spark, str(tmp_path / "jsonl"), glob="*.txt")
+    parsed = parse_event_lines(lines)
+    assert parsed.where(F.col("reason").isNotNull()).count() == 0
+    valid = events.dropna(subset=EVENT_FIELDS).select(*EVENT_FIELDS)
+    loaded = parsed.select(*EVENT_FIELDS)
+    assert loaded.exceptAll(valid).count() == 0 and valid.exceptAll(loaded).count() == 0
+    files = [p for p in os.listdir(tmp_path / "jsonl") if p.endswith(".txt")]
+    assert lines.where("line_no = 1").count() == len(files)
+
+
+def test_markdown_folder_reader(spark, tmp_path):
+    from fleetsurge.sources.markdown import prepare_documents, read_markdown
+
+    # Made-up knowledge-base files for the test.
+    folder = tmp_path / "kb" / "zone-a"
+    folder.mkdir(parents=True)
+    (folder / "night-market.md").write_text(
+        "---\ndocument_id: nm-1\ntitle: Night Market\n---\n\nOpen 9:00 PM - 2:00 AM.\n")
+    (folder / "notes.txt").write_text("not markdown")
+    files = read_markdown(spark, str(tmp_path / "kb"))
+    rows = prepare_documents(files).collect()
+    assert len(rows) == 1
+    assert rows[0].document_id == "nm-1"
+    assert rows[0].chunk == "# Night Market\n\nOpen 9:00 PM - 2:00 AM."
