@@ -149,3 +149,21 @@ def read_jsonl_files(spark, path: str, glob: str | None = None) -> DataFrame:
     lines = files.select("source_file", F.posexplode(
         F.split(F.regexp_replace("text", "\r\n", "\n"), "\n")).alias("pos", "line"))
     return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def stream_jsonl_files(spark, path: str, glob: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """JSON-lines files arriving in ``path`` as a stream of numbered lines.
+
+    Each new file is read whole, so its lines keep their numbers; the same
+    rows as :func:`read_jsonl_files`, one micro-batch per group of files.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.text(path, wholetext=True, pathGlobFilter=glob).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
+        F.col("value").alias("text"))
+    lines = files.select("source_file", F.posexplode(
+        F.split(F.regexp_replace("text", "\\r\\n", "\\n"), "\\n")).alias("pos", "line"))
+    return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

@@ -165,3 +165,19 @@ def test_markdown_folder_reader(spark, tmp_path):
     assert len(rows) == 1
     assert rows[0].document_id == "nm-1"
     assert rows[0].chunk == "# Night Market\n\nOpen 9:00 PM - 2:00 AM."
+
+
+def test_jsonl_file_stream_loads_every_line_once(spark, sf001, tmp_path):
+    from fleetsurge.plans.ingest import export_jsonl
+    from fleetsurge.sources.jsonl import read_jsonl_files, stream_jsonl_files
+    from fleetsurge.streaming.stages import ingest_lines, start_file_sink
+
+    events = spark.read.parquet(os.path.join(sf001, "ride_events.parquet"))
+    export_jsonl(events.repartition(3), str(tmp_path / "jsonl"), str(tmp_path / "work"))
+    stream = stream_jsonl_files(spark, str(tmp_path / "jsonl"), glob="*.txt", files_per_batch=1)
+    query = start_file_sink(ingest_lines(stream), str(tmp_path / "out"), str(tmp_path / "ck"),
+                            ["outcome"])
+    query.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).select("source_file", "line_no", "line")
+    want = read_jsonl_files(spark, str(tmp_path / "jsonl"), glob="*.txt").where("line != ''")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
