@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranges import covers, time_ranges
@@ -133,3 +133,14 @@ def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(recall).alias("mean_recall_at_3"),
         F.lit(timings["exact"]).alias("exact_seconds"),
         F.lit(timings["approximate"]).alias("approximate_seconds"))
+
+
+def event_driven(hits: Column, when: Column) -> Column:
+    """True when a retrieved chunk states an event time range covering ``when``.
+
+    The default ``event_driven`` input of the dispatch policy when hits are at
+    hand: a surge during a stated event gets a swap crew and no move tasks.
+    """
+    minute = minute_of_day(when)
+    return F.exists(hits, lambda h: F.exists(time_ranges(h["chunk"]),
+                                             lambda r: covers(r, minute)))

@@ -108,3 +108,20 @@ def test_pickups_close_dropoff_windows(spark):
     windows = window_metrics(df, where=F.col("event_type") == "dropoff")
     assert closed_windows(windows, df).count() == 1
     assert closed_windows(windows, df.where("event_type = 'dropoff'")).count() == 0
+
+
+def test_cosine_and_event_driven(spark):
+    from fleetsurge.functions.vectors import cosine
+    from fleetsurge.plans.search_jobs import event_driven
+
+    df = spark.createDataFrame([([1.0, 0.0], [1.0, 1.0]), ([0.0, 0.0], [1.0, 0.0]),
+                                ([1.0], [1.0, 0.0])], "a array<double>, b array<double>")
+    got = [r.c for r in df.select(cosine("a", "b").alias("c")).collect()]
+    assert got[0] == pytest.approx(2 ** -0.5) and got[1] is None and got[2] is None
+    # Made-up retrieved chunk for the test: a range from 9:00 PM to 2:00 AM.
+    hits = "array(named_struct('document_id', 'd', 'chunk', 'Open 9:00 PM - 2:00 AM', 'score', 0.9D))"
+    times = spark.createDataFrame([(dt.datetime(2026, 9, 8, 1, 0),), (dt.datetime(2026, 9, 8, 3, 0),)],
+                                  "t timestamp")
+    flags = [r.e for r in times.select(event_driven(F.expr(hits), F.col("t")).alias("e"))
+             .orderBy("t").collect()]
+    assert flags == [True, False]
