@@ -23,8 +23,9 @@ Search never forms all question-entry pairs:
 Scoring runs per (cell, block) group with ``cogroup().applyInPandas``: a
 block holds at most ``entry_block`` entries and ``question_block`` questions,
 so a hot cell is split over many tasks and each group is one matrix product.
-Only entry ids and scores leave the groups; document ids and chunks are
-attached to the final top-k by a join.
+Only entry ids and scores leave the groups (each group's top ``k`` plus any
+entry tied with its k-th score); document ids and chunks are joined to those
+candidates to settle ties and rank the final top ``k``.
 """
 
 from __future__ import annotations
@@ -42,7 +43,6 @@ from pyspark.sql import types as T
 
 from ..schemas import HIT
 from ..session import new_work_dir, ship_package, spread
-from .ordering import number_in_order
 
 log = logging.getLogger(__name__)
 
@@ -176,10 +176,9 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int = DE
     spark = vectors.sparkSession
     ship_package(spark)
     work = work or new_work_dir(spark, "cell_index")
-    ordered = number_in_order(valid_entries(vectors, dim), ["document_id", "chunk"],
-                              work + "/ordered", name="entry_id")
     counted = Observation("entries")
-    (spread(ordered.select("entry_id", "document_id", "chunk", "embedding"))
+    (spread(valid_entries(vectors, dim))
+     .withColumn("entry_id", F.monotonically_increasing_id())
      .mapInPandas(_with_units(dim), _ENTRY_UNIT_SCHEMA)
      .observe(counted, F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(work + "/entries0"))
@@ -315,11 +314,13 @@ def _scorer(k: int, dim: int):
         sims = (q @ e.T) / (qn[:, None] * en[None, :])
         ids = entries["entry_id"].values.astype(np.int64)
         take = min(k, len(ids))
-        # Order by score descending, then entry id (document_id, chunk) ascending.
-        order = np.lexsort((np.broadcast_to(ids, sims.shape), -sims), axis=1)[:, :take]
-        rows = np.repeat(questions["qkey"].values.astype(np.int64), take)
-        picked = np.take_along_axis(sims, order, axis=1).ravel()
-        return pd.DataFrame({"qkey": rows, "entry_id": ids[order].ravel(), "score": picked})
+        # The k-th best score of each question; every entry scoring at least
+        # that much is kept, so ties at the boundary are settled later by
+        # (document_id, chunk).
+        kth = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
+        rows, cols = np.nonzero(sims >= kth[:, None])
+        return pd.DataFrame({"qkey": questions["qkey"].values.astype(np.int64)[rows],
+                             "entry_id": ids[cols], "score": sims[rows, cols]})
     return score
 
 
@@ -350,15 +351,16 @@ def _score_pairs(pairs: DataFrame, questions: DataFrame, index: CellIndex, k: in
             .applyInPandas(scorer, _CANDIDATE_SCHEMA))
 
 
-def _top_k(candidates: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qkey").orderBy(F.desc("score"), F.asc("entry_id"))
-    return (candidates.dropDuplicates(["qkey", "entry_id"])
-            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+def _top_k(candidates: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """Best ``k`` per question: score descending, then document_id, then chunk."""
+    named = (candidates.dropDuplicates(["qkey", "entry_id"])
+             .join(index.entries.select("entry_id", "document_id", "chunk"), "entry_id"))
+    w = Window.partitionBy("qkey").orderBy(F.desc("score"), "document_id", "chunk", "entry_id")
+    return named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def _hits(top: DataFrame, index: CellIndex) -> DataFrame:
-    named = top.join(index.entries.select("entry_id", "document_id", "chunk"), "entry_id")
-    return named.groupBy("qkey").agg(F.sort_array(F.collect_list(F.struct(
+def _hits(top: DataFrame) -> DataFrame:
+    return top.groupBy("qkey").agg(F.sort_array(F.collect_list(F.struct(
         "rank", "document_id", "chunk", "score"))).alias("_hits")).select(
         "qkey", F.transform("_hits", lambda h: F.struct(
             h["document_id"].alias("document_id"), h["chunk"].alias("chunk"),
@@ -396,7 +398,7 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
     if method == "exact":
         first.write.mode("overwrite").parquet(work + "/first")
         first = spark.read.parquet(work + "/first")
-        ranked = _top_k(first, k)
+        ranked = _top_k(first, index, k)
         threshold = ranked.groupBy("qkey").agg(
             F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(-2.0))
             .alias("threshold"))
@@ -407,7 +409,7 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
         candidates = first.unionByName(more)
     else:
         candidates = first
-    hits = _hits(_top_k(candidates, k), index)
+    hits = _hits(_top_k(candidates, index, k))
     empty = F.array().cast(T.ArrayType(HIT))
     return (asked.select("qkey").join(hits, "qkey", "left")
             .select(F.col("qkey").alias(key),
