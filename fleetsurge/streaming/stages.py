@@ -16,6 +16,8 @@ afterwards.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,21 @@ from .detector import SURGE_SCHEMA, SurgeDetector
 from .replay import batch_sink
 
 WATERMARK = "5 seconds"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+log = logging.getLogger(__name__)
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed state with several variables needs the RocksDB state store.
+
+    The provider is recorded in a query's checkpoint when it starts, so it is
+    switched on the session before starting when another provider is set.
+    """
+    if spark.conf.get(PROVIDER, None) != ROCKSDB:
+        log.warning("switching %s to RocksDB for the stateful surge detector", PROVIDER)
+        spark.conf.set(PROVIDER, ROCKSDB)
 
 
 def ingest_events(events: DataFrame) -> DataFrame:
@@ -79,6 +96,7 @@ def detect_surges(windows: DataFrame, confidence: float = 99.9, min_training: in
     of this package.
     """
     cloudpickle.register_pickle_by_value(detector_module)
+    use_rocksdb_state(windows.sparkSession)
     return (windows.select("zone", "window_time", "dropoff_count", "avg_battery_level",
                            "unique_vehicles")
             .groupBy("zone")
