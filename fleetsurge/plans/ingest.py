@@ -9,7 +9,7 @@ from ..operators.ordering import number_in_order
 from ..schemas import EVENT_FIELDS
 from ..session import new_work_dir
 from ..sources.events import valid_events
-from ..sources.jsonl import (event_json, ingest_lines, load_report, parse_event_lines,
+from ..sources.jsonl import (event_json, file_load_report, ingest_lines, parse_event_lines,
                              quarantined_rows)
 from ..sources.records import decoded_rows, publish
 from ..sources.tables import read_table
@@ -32,8 +32,7 @@ def ride_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_event_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: non-blank lines, loaded and failed."""
-    lines = read_table(spark, data_dir, "ride_event_lines")
-    return load_report(parse_event_lines(lines))
+    return file_load_report(read_table(spark, data_dir, "ride_event_lines"))
 
 
 def export_jsonl(events: DataFrame, target: str, work: str) -> DataFrame:

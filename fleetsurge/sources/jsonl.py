@@ -167,3 +167,17 @@ def stream_jsonl_files(spark, path: str, glob: str | None = None,
     lines = files.select("source_file", F.posexplode(
         F.split(F.regexp_replace("text", "\\r\\n", "\\n"), "\\n")).alias("pos", "line"))
     return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def file_load_report(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Per file in ``lines``: non-blank lines, loaded and failed.
+
+    Counts from the raw lines, so a file holding only blank lines is listed
+    with zeros. One aggregation, combined per task before the shuffle.
+    """
+    blank = is_blank(F.col(line))
+    reason = line_reason(F.try_parse_json(F.col(line)))
+    return lines.groupBy("source_file").agg(
+        F.count_if(~blank).alias("total"),
+        F.count_if(~blank & reason.isNull()).alias("succeeded"),
+        F.count_if(~blank & reason.isNotNull()).alias("failed"))

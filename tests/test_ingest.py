@@ -76,9 +76,22 @@ def test_reasons_on_small_rows(spark):
 
 
 def test_load_report_example(spark):
+    from fleetsurge.sources.jsonl import file_load_report
+
     lines = small_lines(spark).where(F.col("source_file") == "f1")
     row = load_report(parse_event_lines(lines)).collect()[0]
     assert (row.total, row.succeeded, row.failed) == (3, 1, 2)
+    blank_only = spark.createDataFrame([("f3", 1, "  ")], "source_file string, line_no bigint, line string")
+    rows = {r.source_file: (r.total, r.succeeded, r.failed)
+            for r in file_load_report(lines.unionByName(blank_only)).collect()}
+    assert rows == {"f1": (3, 1, 2), "f3": (0, 0, 0)}
+
+
+def test_file_report_matches_loaded_rows(spark, sf001):
+    report = ingest.ride_event_load_report(spark, sf001)
+    totals = report.agg(F.sum("succeeded").alias("s"), F.sum("failed").alias("f")).first()
+    assert totals.s == ingest.ingest_ride_event_lines(spark, sf001).count()
+    assert totals.f == ingest.ride_event_quarantine(spark, sf001).count()
 
 
 def test_quarantine_matches_python_rules(spark, sf001):
