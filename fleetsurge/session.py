@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,18 +69,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
-    local = _strip_scheme(path)
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-    return path
+    """Name a new, unique folder under the checkpoint root for one run of a job.
+
+    The folder is created by whatever first writes into it through Spark, so
+    the root may lie on any file system that Spark can reach.
+    """
+    return checkpoint_root(spark).rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
@@ -90,18 +86,16 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (Arrow UDFs, ``mapInPandas``,
     stateful processors) reference functions of this package. A deployment
-    normally installs the package or passes it with ``--py-files``; when it is
-    not importable there, the package is zipped into the shared work folder
-    and added with ``addPyFile``.
+    normally installs the package or passes it with ``--py-files``; for others
+    the driver zips it into a temporary folder of its own and ``addPyFile``
+    serves that file to the executors.
     """
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = _strip_scheme(new_work_dir(spark, "pyfiles")) + "/fleetsurge.zip"
+    target = os.path.join(tempfile.mkdtemp(prefix="fleetsurge-pyfiles-"), "fleetsurge.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, files in os.walk(package_dir):
             for name in files:

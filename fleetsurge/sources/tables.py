@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import ship_package
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -17,5 +15,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Only a lazy scan is built; Catalyst prunes columns and pushes filters into
     it, so callers select what they need afterwards.
     """
-    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
