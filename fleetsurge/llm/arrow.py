@@ -56,6 +56,26 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields:
     return df.mapInArrow(run, schema)
 
 
+def count_keys(texts: DataFrame, make: Callable[[], Callable[[list], tuple]]) -> DataFrame:
+    """Total ``n`` of every 64-bit ``key`` that a function counts in lists of texts.
+
+    Each task sums its own counts first, so a key that every text holds is
+    shuffled once per block of texts.
+    """
+    ship_package(texts.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = make()
+        for batch in batches:
+            for _, block in _blocks(batch.column(0)):
+                keys, n = count(block)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view("int64")), pa.array(n, pa.int64())], ["key", "n"])
+
+    found = texts.select("text").mapInArrow(run, "key long, n long")
+    return found.groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def _blocks(column: pa.Array) -> Iterator[tuple[int, list]]:
     start, texts, chars = 0, [], 0
     for i, value in enumerate(column):
