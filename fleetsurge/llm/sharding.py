@@ -55,7 +55,7 @@ def _cell_shares(counts: DataFrame, shards: int, slack: float) -> DataFrame:
     """Which ranks of each cell go to which shard, and the slot of rank 0 there."""
     spark = counts.sparkSession
     points = spark.range(shards * _POINTS).selectExpr(
-        f"cast(pmod(xxhash64(id, 7), {_CELLS}) as int) as cell", f"cast(id % {shards} as int) owner") \
+        f"cast(pmod(xxhash64(id, 7), {_CELLS}) as int) as cell", f"cast(id div {_POINTS} as int) owner") \
         .groupBy("cell").agg(F.min_by("owner", F.xxhash64("owner", "cell")).alias("owner"))
     cells = (spark.range(_CELLS).selectExpr("cast(id as int) cell").join(points, "cell", "left")
              .join(counts, "cell", "left").selectExpr("cell", "owner", "coalesce(n, 0L) n"))
