@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ END_ID = 0
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,;:!?*$%&#|()\"-]+)")
-_REMEMBERED = 500_000
+_REMEMBERED = 700_000
 
 
 def pack_documents(spark: SparkSession, data_dir: str,
@@ -69,7 +70,7 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, length: int = 2048,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def make():
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         return lambda texts: {"ids": [encoder.encode(text or "") for text in texts]}
 
     coded = map_texts(keyed_texts(docs, id_col, text_col), make, "ids binary")
@@ -81,6 +82,12 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, length: int = 2048,
                         f"substring(all_ids, piece * {4 * length} + 1, {4 * length}) ids"))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: bytes) -> WordEncoder:
+    """One encoder per Python worker, which keeps what it learned from task to task."""
+    return WordEncoder(tokenizer)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
