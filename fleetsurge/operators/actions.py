@@ -104,7 +104,7 @@ def _sending(sender_factory: Callable[[], object]):
                     errors.append(None)
                 except Exception as exc:
                     replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"idempotency_key": pdf["idempotency_key"], "zone": pdf["zone"],
                                 "window_time": pdf["window_time"], "payload": pdf["payload"],
                                 "api_response": replies, "error": errors})

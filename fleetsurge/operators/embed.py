@@ -72,7 +72,7 @@ def _run_model(model, texts: pd.Series, dim: int | None) -> pd.DataFrame:
             try:
                 results.append((i, model.embed([texts.iloc[i]])[0]))
             except Exception as exc:
-                errors[i] = f"{type(exc).__name__}: {exc}"[:500]
+                errors[i] = f"{type(exc).__name__}: {exc}"
     for i, vec in results:
         arr = np.asarray(vec, dtype=np.float32)
         if dim is not None and arr.shape != (dim,):

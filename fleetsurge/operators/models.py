@@ -34,14 +34,33 @@ GENERATED = T.StructType([
 ])
 
 
-def _call(pool: ThreadPoolExecutor, timeout: float, fn, *args):
-    return pool.submit(fn, *args).result(timeout=timeout)
+class TimedCalls:
+    """Runs calls one by one, each with a time limit.
+
+    A call that overruns is left behind with its thread; the next one gets a
+    fresh thread, and nothing ever waits for the stalled one.
+    """
+
+    def __init__(self, timeout: float):
+        self.timeout = timeout
+        self.pool = ThreadPoolExecutor(max_workers=1)
+
+    def __call__(self, fn, *args):
+        try:
+            return self.pool.submit(fn, *args).result(timeout=self.timeout)
+        except CallTimeout:
+            self.close()
+            self.pool = ThreadPoolExecutor(max_workers=1)
+            raise
+
+    def close(self) -> None:
+        self.pool.shutdown(wait=False)
 
 
 def _describe(exc: BaseException) -> str:
     if isinstance(exc, CallTimeout):
         return "timeout"
-    return f"{type(exc).__name__}: {exc}"[:500]
+    return f"{type(exc).__name__}: {exc}"
 
 
 class ExtractiveExplainer:
@@ -72,21 +91,22 @@ def generate(df: DataFrame, prompt: str, model_factory: Callable[[], object] | N
     @F.pandas_udf(GENERATED)
     def _generate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = factory()
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            for prompts in batches:
-                responses, errors = [], []
-                for p in prompts:
-                    if p is None:
-                        responses.append(None)
-                        errors.append("prompt is NULL")
-                        continue
-                    try:
-                        responses.append(str(_call(pool, timeout, model.generate, p)))
-                        errors.append(None)
-                    except Exception as exc:
-                        responses.append(None)
-                        errors.append(_describe(exc))
-                yield pd.DataFrame({"response": responses, "error": errors})
+        call = TimedCalls(timeout)
+        for prompts in batches:
+            responses, errors = [], []
+            for p in prompts:
+                if p is None:
+                    responses.append(None)
+                    errors.append("prompt is NULL")
+                    continue
+                try:
+                    responses.append(str(call(model.generate, p)))
+                    errors.append(None)
+                except Exception as exc:
+                    responses.append(None)
+                    errors.append(_describe(exc))
+            yield pd.DataFrame({"response": responses, "error": errors})
+        call.close()
 
     staged = spread(df).withColumn("_generated", _generate.asNondeterministic()(F.col(prompt)))
     return (staged.withColumn(out, F.col("_generated.response"))
@@ -95,17 +115,17 @@ def generate(df: DataFrame, prompt: str, model_factory: Callable[[], object] | N
 
 # ----------------------------------------------------------------- agents
 
-def run_agent_row(agent, inputs: dict, tools: dict[str, Callable], pool: ThreadPoolExecutor,
-                  timeout: float, max_iterations: int) -> tuple[str | None, str | None]:
+def run_agent_row(agent, inputs: dict, tools: dict[str, Callable], call: TimedCalls,
+                  max_iterations: int) -> tuple[str | None, str | None]:
     """Drive one agent conversation: the agent asks for tools until it answers.
 
     ``agent.step(inputs, history)`` returns ``("tool", name, arguments)`` or
-    ``("final", text)``. Only tools in ``tools`` may be called; each step and
-    each tool call has ``timeout`` seconds; at most ``max_iterations`` steps.
+    ``("final", text)``. Only tools in ``tools`` may be called; ``call``
+    limits the time of each step and tool call; at most ``max_iterations`` steps.
     """
     history: list[tuple[str, object, object]] = []
     for _ in range(max_iterations):
-        kind, *rest = _call(pool, timeout, agent.step, inputs, list(history))
+        kind, *rest = call(agent.step, inputs, list(history))
         if kind == "final":
             return str(rest[0]), None
         if kind != "tool":
@@ -113,7 +133,7 @@ def run_agent_row(agent, inputs: dict, tools: dict[str, Callable], pool: ThreadP
         name, arguments = rest
         if name not in tools:
             return None, f"tool not allowed: {name}"
-        result = _call(pool, timeout, tools[name], arguments)
+        result = call(tools[name], arguments)
         history.append((name, arguments, result))
     return None, f"no answer after {max_iterations} iterations"
 
@@ -131,18 +151,18 @@ def run_agent(df: DataFrame, agent_factory: Callable[[], object], inputs: list[s
     def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         agent = agent_factory()
         tools = {name: make() for name, make in tool_factories.items()}
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            for pdf in batches:
-                responses, errors = [], []
-                for record in pdf.to_dict("records"):
-                    try:
-                        response, err = run_agent_row(agent, record, tools, pool, timeout,
-                                                      max_iterations)
-                    except Exception as exc:
-                        response, err = None, _describe(exc)
-                    responses.append(response)
-                    errors.append(err)
-                yield pd.DataFrame({"response": responses, "error": errors})
+        call = TimedCalls(timeout)
+        for pdf in batches:
+            responses, errors = [], []
+            for record in pdf.to_dict("records"):
+                try:
+                    response, err = run_agent_row(agent, record, tools, call, max_iterations)
+                except Exception as exc:
+                    response, err = None, _describe(exc)
+                responses.append(response)
+                errors.append(err)
+            yield pd.DataFrame({"response": responses, "error": errors})
+        call.close()
 
     packed = F.struct(*[F.col(f.name) for f in fields.fields])
     staged = spread(df).withColumn("_agent", _run.asNondeterministic()(packed))

@@ -16,6 +16,7 @@ from ..operators.actions import (DISPATCH, deliver, dispatch_payload, dispatch_p
 from ..operators.crews import assign_crews as assign
 from ..operators.crews import upsert_roster
 from ..session import new_work_dir
+from ..sources.jsonl import parse_object
 from ..sources.sinks import materialize
 from ..sources.tables import read_table
 from .surges import zone_surge_detection
@@ -150,9 +151,8 @@ def _typed(v, path: str, kind: str, spark_type: str):
 
 def dispatch_requests(sections: DataFrame) -> DataFrame:
     """One row per crew of each parsable dispatch request (crew_no 0 when none)."""
-    v = F.try_parse_json(F.col("dispatch_json"))
-    parsed = sections.select("reply_id", v.alias("v")).where(
-        F.schema_of_variant(F.col("v")).startswith("OBJECT"))
+    parsed = sections.select("reply_id", parse_object(F.col("dispatch_json")).alias("v")).where(
+        F.col("v").isNotNull())
     v = F.col("v")
     crews_field = F.try_variant_get(v, "$.crews", "variant")
     crews = F.when(F.schema_of_variant(crews_field).startswith("ARRAY"),

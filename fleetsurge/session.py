@@ -106,15 +106,11 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def spread(df, min_partitions: int | None = None):
-    """Give heavy per-row work at least one partition per core.
+def spread(df, partitions: int | None = None):
+    """Deal rows evenly over tasks before heavy per-row work such as model calls.
 
-    A small input (one file, one row group) reads as a single partition; a
-    Python stage over it would run in one task. Such inputs are
-    round-robin repartitioned; inputs that already have enough partitions,
-    as large tables do, are left alone.
+    A small input reads as one partition, and a filtered one may be uneven. The
+    number defaults to the session's shuffle partitions; it is never found by
+    running the input.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -24,6 +24,7 @@ NUMBER_FIELDS = ["ride_duration_minutes", "ride_cost"]
 MILLIS_FIELDS = ["event_ts"]
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+_MILLIS_MAX = (2 ** 63 - 1) // 1000
 
 
 def is_blank(line: Column) -> Column:
@@ -31,6 +32,26 @@ def is_blank(line: Column) -> Column:
     return line.rlike(rf"\A{WHITESPACE_CLASS}*\z")
 
 
+def parse_object(text: Column) -> Column:
+    """The text's JSON object as a VARIANT; NULL unless the whole text is one JSON object.
+
+    The parser stops behind the first complete value. Read as the first element
+    of an array of two, a text with anything behind its object does not parse
+    or has more elements.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
+    first = F.try_variant_get(both, "$[0]", "variant")
+    alone = (F.try_variant_get(both, "$[1]", "variant").isNotNull()
+             & F.try_variant_get(both, "$[2]", "variant").isNull())
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def file_name(path: Column) -> Column:
+    """The plain name of a file, from a path in which Spark has percent-encoded it."""
+    name = F.element_at(F.split(path, "/"), -1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -50,10 +71,16 @@ def _type_ok(v: Column, name: str) -> Column:
     if name in NUMBER_FIELDS:
         return (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
     if name in MILLIS_FIELDS:
-        return kind == "BIGINT"
+        return (kind == "BIGINT") & _millis(v, name).isNotNull()
     raise ValueError(name)
 
 
+def _millis(v: Column, name: str) -> Column:
+    """Epoch milliseconds, NULL if a timestamp cannot hold them."""
+    value = F.try_variant_get(v, f"$.{name}", "bigint")
+    return F.when(value.between(-_MILLIS_MAX, _MILLIS_MAX), value)
+
+
 def line_reason(v: Column) -> Column:
     """NULL for a good line, else 'malformed', 'missing:<f>' or 'type:<f>' (first failure)."""
     expr = F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("malformed"))
@@ -68,7 +95,7 @@ def typed_fields(v: Column) -> list[Column]:
     cols = []
     for field in EVENT_SCHEMA.fields:
         if field.name in MILLIS_FIELDS:
-            col = F.timestamp_millis(F.try_variant_get(v, f"$.{field.name}", "bigint"))
+            col = F.timestamp_millis(_millis(v, field.name))
         else:
             col = F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())
         cols.append(col.alias(field.name))
@@ -78,7 +105,7 @@ def typed_fields(v: Column) -> list[Column]:
 def parse_event_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Classify non-blank lines: adds ``reason`` (NULL when the line loads) and the
     typed event fields. Blank lines are dropped and not counted."""
-    v = F.try_parse_json(F.col(line))
+    v = parse_object(F.col(line))
     staged = lines.where(~is_blank(F.col(line))).withColumn("_v", v)
     return staged.select("*", line_reason(F.col("_v")).alias("reason"),
                          *typed_fields(F.col("_v"))).drop("_v")
@@ -144,7 +171,7 @@ def read_jsonl_files(spark, path: str, glob: str | None = None) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True,
                             pathGlobFilter=glob).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+        file_name(F.col("_metadata.file_path")).alias("source_file"),
         F.col("value").alias("text"))
     lines = files.select("source_file", F.posexplode(
         F.split(F.regexp_replace("text", "\r\n", "\n"), "\n")).alias("pos", "line"))
@@ -162,7 +189,7 @@ def stream_jsonl_files(spark, path: str, glob: str | None = None,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(path, wholetext=True, pathGlobFilter=glob).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
+        file_name(F.input_file_name()).alias("source_file"),
         F.col("value").alias("text"))
     lines = files.select("source_file", F.posexplode(
         F.split(F.regexp_replace("text", "\\r\\n", "\\n"), "\\n")).alias("pos", "line"))
@@ -176,7 +203,7 @@ def file_load_report(lines: DataFrame, line: str = "line") -> DataFrame:
     with zeros. One aggregation, combined per task before the shuffle.
     """
     blank = is_blank(F.col(line))
-    reason = line_reason(F.try_parse_json(F.col(line)))
+    reason = line_reason(parse_object(F.col(line)))
     return lines.groupBy("source_file").agg(
         F.count_if(~blank).alias("total"),
         F.count_if(~blank & reason.isNull()).alias("succeeded"),

@@ -26,7 +26,8 @@ def strip(col: Column) -> Column:
 def read_markdown(spark: SparkSession, path: str, glob: str = "*.md") -> DataFrame:
     """One row per Markdown file under ``path``: ``file_name``, ``content``, ``modified_at``."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file_name"),
+    return files.select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+                        .alias("file_name"),
                         F.col("value").alias("content"),
                         F.col("_metadata.file_modification_time").alias("modified_at"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import EVENT_FIELDS
 from ..sources.events import is_valid_event
-from .jsonl import event_json, line_reason, typed_fields
+from .jsonl import event_json, line_reason, parse_object, typed_fields
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def publish(events: DataFrame, target: str, format: str = "parquet", replace: bo
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Typed events from records; adds ``decode_error`` (NULL when the value decoded)."""
-    v = F.try_parse_json(F.decode(F.col("value"), "UTF-8"))
+    v = parse_object(F.try_validate_utf8(F.col("value").cast("string")))
     staged = records.withColumn("_v", v)
     return staged.select(
         line_reason(F.col("_v")).alias("decode_error"), *typed_fields(F.col("_v")))

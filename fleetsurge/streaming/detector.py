@@ -15,6 +15,7 @@ serialised by value into the Python processes Spark starts for it.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
@@ -49,20 +50,26 @@ class SurgeDetector(StatefulProcessor):
         s2 = sum(v * v for v in values)
         out = []
         for row in batch.itertuples(index=False):
-            n = len(values)
             x = int(row.dropoff_count)
+            # A late window is held only against the windows before it.
+            at = bisect_left(times, row.window_time)
+            n = at
+            if at == len(values):
+                t1, t2 = s1, s2
+            else:
+                t1, t2 = sum(values[:at]), sum(v * v for v in values[:at])
             if n >= self.min_training:
                 # The same steps as the batch detector: exact integer sums,
                 # converted to double before dividing.
-                mean = float(s1) / float(n)
-                var = max(float(n * s2 - s1 * s1) / (float(n) * float(n - 1)), 0.0)
+                mean = float(t1) / float(n)
+                var = max(float(n * t2 - t1 * t1) / (float(n) * float(n - 1)), 0.0)
                 sd = math.sqrt(var)
                 upper, lower = mean + self.z * sd, mean - self.z * sd
                 if x > upper:
                     out.append((row.zone, row.window_time, x, row.avg_battery_level,
                                 row.unique_vehicles, _round_half_up(mean), upper, lower, True))
-            values.append(x)
-            times.append(row.window_time)
+            values.insert(at, x)
+            times.insert(at, row.window_time)
             s1 += x
             s2 += x * x
             while len(values) > self.max_training:

@@ -194,3 +194,28 @@ def test_jsonl_file_stream_loads_every_line_once(spark, sf001, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out")).select("source_file", "line_no", "line")
     want = read_jsonl_files(spark, str(tmp_path / "jsonl"), glob="*.txt").where("line != ''")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_only_whole_objects_load(spark):
+    # Made-up lines with faults behind or inside the object.
+    import json
+
+    good = {"event_id": "EVT-0", "rider_email": "a@example.com", "event_type": "dropoff", "zone": "Z",
+            "origin_zone": "Z", "destination_zone": "Z", "vehicle_id": "SC-1", "battery_level": 5,
+            "ride_duration_minutes": 1.5, "ride_cost": 2, "event_ts": 1788739200000}
+    text = json.dumps(good)
+    late = json.dumps(good | {"event_ts": 1788739200000 * 10 ** 6})
+    lines = [text, f" {text} ", f"{text} {text}", f"{text},{text}", f"{text} note", f"{text}] [1", "[1]", late]
+    table = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)],
+                                  "source_file string, line_no long, line string")
+    from fleetsurge.sources.jsonl import parse_event_lines
+
+    reasons = {r.line_no: r.reason for r in parse_event_lines(table).collect()}
+    assert reasons == {0: None, 1: None, **{i: "malformed" for i in range(2, 7)}, 7: "type:event_ts"}
+
+
+def test_records_with_broken_text_are_set_aside(spark):
+    from fleetsurge.sources.records import decode_records
+
+    table = spark.createDataFrame([(b"k", b"{\"event_id\": \"\xff\"}")], "key binary, value binary")
+    assert decode_records(table).first().decode_error == "malformed"
