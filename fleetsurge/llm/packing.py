@@ -28,7 +28,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 
 # White space of Unicode. Python's own split() also takes \x1c to \x1f for it.
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,;:!?*$%&#|()\"-]+)")
 _REMEMBERED = 700_000
