@@ -30,8 +30,13 @@ END_ID = 0
 # White space of Unicode. Python's own split() also takes \x1c to \x1f for it.
 _SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
-_WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([.,;:!?*$%&#|()\"-]+)")
+# Only letters that stay one letter when normalised and lower-cased: İ does not.
+_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?*$%&#|()\"-]+)")
+# Beyond these letters, lower case and composed characters can depend on each other.
+_OTHER_LETTERS = re.compile("[^\0-\u024f]")
+_WORD_END = "</w>"
 _REMEMBERED = 700_000
+_TOGETHER = 500  # words that are encoded in one call
 
 
 def pack_documents(spark: SparkSession, data_dir: str,
@@ -93,7 +98,8 @@ class WordEncoder:
 
     The tokenizer never joins what white space separates, so a text's ids are
     its words' ids in a row. A word of letters with marks behind it is split
-    there, as the tokenizer does.
+    there, as the tokenizer does. New words of letters are encoded many at a
+    time and told apart by the tokens that end a word.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -101,9 +107,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def encode(self, text: str) -> bytes:
-        if text.isascii():
+        if text.isascii() or not _OTHER_LETTERS.search(text):
             text = text.lower()  # as the tokenizer does; fewer words to remember
         words = _SPACE.split(text) if _NOT_SPACE.search(text) else text.split()
         if len(self.known) > _REMEMBERED:
@@ -118,8 +127,19 @@ class WordEncoder:
         split = {w: m.groups() for w in words if (m := _WORD_AND_MARKS.fullmatch(w))}
         parts = {p for pair in split.values() for p in pair} | {w for w in words if w not in split}
         new = [p for p in parts if p not in self.known]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+        letters = [p for p in new if p.isalpha()]
+        others = [p for p in new if not p.isalpha()]
+        for start in range(0, len(letters), _TOGETHER):
+            block = letters[start:start + _TOGETHER]
+            ids = np.array(self.tokenizer.encode(" ".join(block), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(block):
+                data = ids.tobytes()
+                self.known.update((w, data[i:j]) for w, i, j in zip(block, [0, *ends], ends))
+            else:  # a letter that the tokenizer takes apart
+                others += block
+        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(others, coded))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
 
 

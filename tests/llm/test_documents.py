@@ -150,6 +150,14 @@ def test_packing_holds_every_token_once(odd_docs, no_docs):
     assert packing.packed_pieces(no_docs).count() == 0
 
 
+def test_word_encoder_equals_the_tokenizer_on_odd_letters():
+    encoder = packing.WordEncoder(packing.read_tokenizer())
+    for text in ("ΌΣΟΣ. İ. İx", "İ. É. E\u0301. ß ẞ ŉ. x². ١٢.", "H\u0331 ẖ \u0958. ǅ ĳ. Å",
+                 "it's IT'S. a\x1cb </w> w</w>. <|endoftext|>", "Über. ÜBER über?! été,"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(
+            text, add_special_tokens=False).ids + [0], text
+
+
 def test_best_fit_closes_the_fullest():
     packer = packing.BestFit(10, 2)
     assert [packer.place(n) for n in (6, 7, 3, 5, 4, 2)] == [
