@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ..session import new_work_dir, ship_package
 from ..sources.tables import read_table
@@ -34,6 +34,7 @@ _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?*$%&#|()\"-]+)")
 # Beyond these letters, lower case and composed characters can depend on each other.
 _OTHER_LETTERS = re.compile("[^\0-\u024f]")
+_LOWER_CASE = re.compile("[a-zß-öø-ÿ]+")
 _WORD_END = "</w>"
 _REMEMBERED = 700_000
 _TOGETHER = 500  # words that are encoded in one call
@@ -98,14 +99,20 @@ class WordEncoder:
 
     The tokenizer never joins what white space separates, so a text's ids are
     its words' ids in a row. A word of letters with marks behind it is split
-    there, as the tokenizer does. New words of letters are encoded many at a
-    time and told apart by the tokens that end a word.
+    there, as the tokenizer does. New lower-case words are encoded many at a
+    time, as they need no normalising, and told apart by the tokens that end a
+    word.
     """
 
     def __init__(self, tokenizer: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         self.tokenizer = Tokenizer.from_str(tokenizer.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True
+        self.joined = Tokenizer.from_str(tokenizer.decode("utf-8"))
+        self.joined.normalizer = normalizers.Sequence([])
+        self.joined.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -127,17 +134,14 @@ class WordEncoder:
         split = {w: m.groups() for w in words if (m := _WORD_AND_MARKS.fullmatch(w))}
         parts = {p for pair in split.values() for p in pair} | {w for w in words if w not in split}
         new = [p for p in parts if p not in self.known]
-        letters = [p for p in new if p.isalpha()]
-        others = [p for p in new if not p.isalpha()]
-        for start in range(0, len(letters), _TOGETHER):
-            block = letters[start:start + _TOGETHER]
-            ids = np.array(self.tokenizer.encode(" ".join(block), add_special_tokens=False).ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            if len(ends) == len(block):
-                data = ids.tobytes()
-                self.known.update((w, data[i:j]) for w, i, j in zip(block, [0, *ends], ends))
-            else:  # a letter that the tokenizer takes apart
-                others += block
+        letters = [p for p in new if _LOWER_CASE.fullmatch(p)]
+        others = [p for p in new if not _LOWER_CASE.fullmatch(p)]
+        blocks = [letters[i:i + _TOGETHER] for i in range(0, len(letters), _TOGETHER)]
+        coded = self.joined.encode_batch_fast(list(map(" ".join, blocks)), add_special_tokens=False)
+        for block, found in zip(blocks, coded):
+            ids = np.array(found.ids, "<u4")
+            ends, data = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist(), ids.tobytes()
+            self.known.update((w, data[i:j]) for w, i, j in zip(block, [0, *ends], ends))
         coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(others, coded))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
