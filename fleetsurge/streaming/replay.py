@@ -2,10 +2,10 @@
 
 A deployment reads ride events from a message stream. To run the same
 streaming jobs over a stored table (a backfill, or a test of restart
-behaviour), the table is range-partitioned by its arrival column and each
-range is moved into a landing folder as one file with increasing
-modification times; a file stream with ``maxFilesPerTrigger=1`` then takes
-one range per micro-batch, in arrival order.
+behaviour), the table is range-partitioned by its arrival column, executors
+write each range as one file, and the files are renamed into a landing folder
+one after the other; a file stream with ``maxFilesPerTrigger=1`` then takes
+one range per micro-batch, in arrival order. No data passes through the driver.
 """
 
 from __future__ import annotations
@@ -23,10 +23,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def stage_in_order(df: DataFrame, order: str, slices: int = 8) -> list[str]:
-    """Write ``df`` as up to ``slices`` files, one range of ``order`` each; return them in order."""
+def stage_in_order(df: DataFrame, order: str, slices: int = 8,
+                   rows_per_file: int = 5_000_000) -> list[str]:
+    """Write ``df`` as files that hold one range of ``order`` each; return them in order.
+
+    There are ``slices`` ranges, or more if a file would hold over about ``rows_per_file`` rows.
+    """
     spark = df.sparkSession
     staging = new_work_dir(spark, "landing-staging")
+    slices = max(slices, -(-df.count() // rows_per_file))
     (df.repartitionByRange(slices, order).sortWithinPartitions(order)
      .write.mode("overwrite").parquet(staging))
     fs, base, _ = _fs(spark, staging)
@@ -36,24 +41,23 @@ def stage_in_order(df: DataFrame, order: str, slices: int = 8) -> list[str]:
 
 def land(spark: SparkSession, parts: list[str], landing: str, first: int = 0,
          count: int | None = None) -> list[str]:
-    """Copy staged files ``first .. first+count`` into ``landing`` as arrivals.
+    """Move staged files ``first .. first+count`` into ``landing`` as arrivals.
 
-    Each arrival gets a later modification time than the one before, which
-    is the order a file stream takes them in.
+    A file stream takes files by modification time. File systems that keep a
+    renamed file's time let it be set; object stores stamp it on arrival.
     """
     chosen = parts[first:] if count is None else parts[first:first + count]
-    target_fs, target_dir, jvm = _fs(spark, landing)
-    target_fs.mkdirs(target_dir)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs, target, jvm = _fs(spark, landing)
+    fs.mkdirs(target)
     clock = jvm.java.lang.System.currentTimeMillis()
     landed = []
     for i, part in enumerate(chosen, start=first):
-        src = jvm.org.apache.hadoop.fs.Path(part)
-        dst = jvm.org.apache.hadoop.fs.Path(f"{landing.rstrip('/')}/arrival-{i:06d}.parquet")
-        jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, target_fs, dst,
-                                               False, conf)
-        target_fs.setTimes(dst, clock + i * 1000, -1)
-        landed.append(str(dst.toString()))
+        arrival = jvm.org.apache.hadoop.fs.Path(f"{landing.rstrip('/')}/arrival-{i:06d}.parquet")
+        staged = jvm.org.apache.hadoop.fs.Path(part)
+        fs.setTimes(staged, clock + i * 1000, -1)  # before the stream can see the file
+        if not fs.rename(staged, arrival):
+            raise OSError(f"could not move {part} to {arrival.toString()}")
+        landed.append(str(arrival.toString()))
     return landed
 
 

@@ -71,6 +71,7 @@ def test_event_streams_restart(spark, sf001):
     for stage in (streams.windowed_stream, streams.surge_stream, streams.ingest_event_stream):
         stage(spark, whole, events.schema)
 
+    parts = stage_in_order(events, "published_at", 8)
     split = streams.new_run(spark, "split")
     land(spark, parts, split.path("landing"), 0, 3)
     for stage in (streams.windowed_stream, streams.surge_stream, streams.ingest_event_stream):
@@ -97,6 +98,17 @@ def test_event_streams_restart(spark, sf001):
         assert ingested.where("outcome = 'quarantine'").count() == events.count() - valid.count()
 
 
+def test_landing_moves_ordered_files(spark):
+    rows = spark.range(100).selectExpr("99 - id as at")
+    parts = stage_in_order(rows, "at", 2, rows_per_file=30)
+    landing = streams.new_run(spark, "moved").path("landing")
+    landed = land(spark, parts, landing)
+    assert len(landed) == 4 and not any(os.path.exists(p.removeprefix("file:")) for p in parts)
+    times = [os.path.getmtime(p.removeprefix("file:")) for p in landed]
+    assert times == sorted(set(times))
+    assert [r.at for p in landed for r in spark.read.parquet(p).collect()] == list(range(100))
+
+
 def test_line_stream_equals_batch_load(spark, sf001):
     got = streams.ride_event_lines_stream_ingest(spark, sf001, slices=3)
     want = ingest.ingest_ride_event_lines(spark, sf001)
