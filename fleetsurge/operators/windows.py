@@ -84,31 +84,26 @@ def fill_gaps(metrics: DataFrame, keys: Sequence[str] = ("zone",), size: str = "
               null_cols: Sequence[str] = ("avg_battery_level",)) -> DataFrame:
     """Add zero rows for empty windows between each key's first and last window.
 
-    For each present window, the windows up to the key's next present window
-    are generated with ``sequence`` and ``explode``; no join and no global
-    calendar is needed, and the work is partitioned by key like the detector
-    that follows.
+    Each present window is exploded into itself and the empty windows up to the
+    key's next present one. The input is read once, without a join or a global
+    calendar, and the work is partitioned by key like the detector that follows.
     """
-    seconds = _duration_seconds(size)
-    step = F.make_dt_interval(secs=F.lit(seconds))
-    w = Window.partitionBy(*keys).orderBy("window_start")
-    nxt = F.lead("window_start").over(w)
-    with_next = metrics.withColumn("_next", nxt)
-    gaps = (with_next
-            .where(F.col("_next") > F.col("window_start") + step)
-            .select(*keys, F.explode(F.sequence(F.col("window_start") + step,
-                                                F.col("_next") - step, step)).alias("window_start")))
-    other_cols = [c for c in metrics.columns
-                  if c not in set(keys) | {"window_start", "window_end", "window_time"}]
-    filler = gaps.select(
-        F.col("window_start"),
-        (F.col("window_start") + step).alias("window_end"),
-        (F.col("window_start") + step - F.expr("INTERVAL 1 MICROSECOND")).alias("window_time"),
-        *keys,
-        *[(F.lit(0).cast(metrics.schema[c].dataType) if c in zero_cols
-           else F.lit(None).cast(metrics.schema[c].dataType)).alias(c) for c in other_cols],
-    )
-    return metrics.unionByName(filler.select(*metrics.columns))
+    step = F.make_dt_interval(secs=F.lit(_duration_seconds(size)))
+    following = F.lead("window_start").over(Window.partitionBy(*keys).orderBy("window_start"))
+    last = F.greatest(F.col("window_start"), F.coalesce(F.col("_next") - step, F.col("window_start")))
+    filled = metrics.withColumn("_next", following).withColumn(
+        "_start", F.explode(F.sequence(F.col("window_start"), last, step)))
+    present = F.col("_start") == F.col("window_start")
+    times = {"window_start": F.col("_start"), "window_end": F.col("_start") + step,
+             "window_time": F.col("_start") + step - F.expr("INTERVAL 1 MICROSECOND")}
+
+    def value(name: str) -> Column:
+        if name in times or name in keys:
+            return times.get(name, F.col(name))
+        empty = F.lit(0 if name in zero_cols else None).cast(metrics.schema[name].dataType)
+        return F.when(present, F.col(name)).otherwise(empty)
+
+    return filled.select(*[value(name).alias(name) for name in metrics.columns])
 
 
 def window_index(ts: Column, origin: Column, size_seconds: int) -> Column:
