@@ -3,12 +3,14 @@
 Index entries are the distinct vector-table rows with a non-NULL embedding of
 the declared dimension and a non-zero norm. Scores are raw cosine similarity
 computed in double from the float elements; hits are ordered by descending
-score, ties by ``document_id`` then ``chunk``.
+score, ties by ``document_id`` then ``chunk``. Entries are numbered in that
+tie order, so an entry's number settles ties everywhere.
 
-The index partitions entries into similarity cells (cosine k-means: Spark ML
-initialisation, then Lloyd passes until the assignment is stable). Each cell
-stores its unit centroid, size and angular radius (the largest angle between
-the centroid and a member).
+The index partitions entries into similarity cells (Spark ML k-means with
+cosine distance). The number of cells follows from the number of entries, so a
+small index is one cell and a large one has many. Each cell stores its unit
+centroid, size and angular radius (the largest angle between the centroid and
+a member).
 
 Search never forms all question-entry pairs:
 
@@ -21,18 +23,16 @@ Search never forms all question-entry pairs:
   so the result is exact.
 
 Scoring runs per (cell, block) group with ``cogroup().applyInPandas``: a
-block holds at most ``entry_block`` entries and ``question_block`` questions,
+block holds about ``entry_block`` entries and ``question_block`` questions,
 so a hot cell is split over many tasks and each group is one matrix product.
-Only entry ids and scores leave the groups (each group's top ``k`` plus any
-entry tied with its k-th score); document ids and chunks are joined to those
-candidates to settle ties and rank the final top ``k``.
+Only the numbers and scores of each group's top ``k`` leave it; document ids
+and chunks are joined to the final hits.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import time
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,12 +42,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import HIT
-from ..session import new_work_dir, ship_package, spread
+from ..session import new_work_dir, ship_package
 
 log = logging.getLogger(__name__)
 
 DEFAULT_DIM = 1024
-DEFAULT_CELLS = 64
+LISTED_CELLS = 64      # cells of a settled index that is listed as a table
+PROBED_CELL = 100      # entries a cell for approximate search: 500 candidates span several cells
+SCANNED_CELL = 4096    # entries a cell for exact search: one matrix block
 ENTRY_BLOCK = 4096
 QUESTION_BLOCK = 2048
 BOUND_MARGIN = 1e-6
@@ -95,13 +97,11 @@ class CellIndex:
     radii: np.ndarray
 
 
-_ASSIGN_SCHEMA = T.StructType([
-    T.StructField("entry_id", T.LongType()),
-    T.StructField("unit", T.ArrayType(T.DoubleType())),
-    T.StructField("cell", T.IntegerType()),
-    T.StructField("own_cos", T.DoubleType()),
-    T.StructField("changed", T.IntegerType()),
-])
+_ENTRY = "entry_id long, document_id string, chunk string, embedding array<float>"
+_UNIT_SCHEMA = _ENTRY + ", unit array<double>"
+_CELL_SCHEMA = _ENTRY + ", cell int, own_cos double"
+_SUM_SCHEMA = "cell int, total array<double>, size long"
+_SLICE = 1024
 
 
 def _stack(series: pd.Series, dim: int) -> np.ndarray:
@@ -110,187 +110,198 @@ def _stack(series: pd.Series, dim: int) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series])
 
 
-def _assigner(current: np.ndarray, previous: np.ndarray | None, dim: int):
+def _with_units(dim: int):
+    def run(batches):
+        for pdf in batches:
+            x = _stack(pdf["embedding"], dim)
+            if len(x):
+                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+            yield pdf.assign(unit=list(x))
+    return run
+
+
+def _nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centroid and the cosine to it, a slice of rows at a time."""
+    cells, own = [np.zeros(0, np.int32)], [np.zeros(0)]
+    for at in range(0, len(x), _SLICE):
+        sims = x[at:at + _SLICE] @ centroids.T
+        cells.append(sims.argmax(axis=1).astype(np.int32))
+        own.append(sims.max(axis=1))
+    return np.concatenate(cells), np.concatenate(own)
+
+
+def _assigner(centroids: np.ndarray, dim: int):
     def assign(batches):
         for pdf in batches:
-            x = _stack(pdf["unit"], dim)
-            sims = x @ current.T
-            cell = sims.argmax(axis=1) if len(x) else np.zeros(0, dtype=np.int64)
-            own = sims[np.arange(len(x)), cell] if len(x) else np.zeros(0)
-            if previous is None:
-                changed = np.ones(len(x), dtype=np.int32)
-            else:
-                changed = ((x @ previous.T).argmax(axis=1) != cell).astype(np.int32)
-            yield pd.DataFrame({"entry_id": pdf["entry_id"].values, "unit": pdf["unit"].values,
-                                "cell": cell.astype(np.int32), "own_cos": own,
-                                "changed": changed})
+            cell, own = _nearest(_stack(pdf["unit"], dim), centroids)
+            yield pdf.drop(columns="unit").assign(cell=cell, own_cos=own)
     return assign
 
 
-SEED_SAMPLE = 8192
-
-_ENTRY_UNIT_SCHEMA = T.StructType([
-    T.StructField("entry_id", T.LongType()),
-    T.StructField("document_id", T.StringType()),
-    T.StructField("chunk", T.StringType()),
-    T.StructField("embedding", T.ArrayType(T.FloatType())),
-    T.StructField("unit", T.ArrayType(T.DoubleType())),
-])
+def _distances(centroids: np.ndarray, dim: int):
+    def run(batches):
+        for pdf in batches:
+            yield pdf.assign(own_cos=_nearest(_stack(pdf["unit"], dim), centroids)[1])
+    return run
 
 
-def _with_units(dim: int):
+def _summer(centroids: np.ndarray, dim: int):
+    """One sum of member vectors per cell and task, so vectors never leave their task."""
     def run(batches):
+        totals = np.zeros((len(centroids), dim))
+        sizes = np.zeros(len(centroids), dtype=np.int64)
         for pdf in batches:
-            x = _stack(pdf["embedding"], dim)
-            if len(x):
-                x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            yield pdf.assign(unit=list(x))
+            x = _stack(pdf["unit"], dim)
+            cell, _ = _nearest(x, centroids)
+            np.add.at(totals, cell, x)
+            sizes += np.bincount(cell, minlength=len(centroids))
+        used = np.nonzero(sizes)[0]
+        yield pd.DataFrame({"cell": used.astype(np.int32), "total": list(totals[used]),
+                            "size": sizes[used]})
     return run
 
 
-def kmeans_plus_plus(x: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k-means++ seeds on unit rows with cosine distance (Arthur and Vassilvitskii, 2007)."""
-    rng = np.random.default_rng(seed)
-    centres = [x[rng.integers(len(x))]]
-    dist = 1.0 - x @ centres[0]
-    for _ in range(1, k):
-        weights = np.clip(dist, 0.0, None)
-        total = weights.sum()
-        pick = rng.integers(len(x)) if total <= 0 else rng.choice(len(x), p=weights / total)
-        centres.append(x[pick])
-        dist = np.minimum(dist, 1.0 - x @ x[pick])
-    return np.array(centres)
+def _seed_centroids(staged: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Unit centroids from Spark ML's k-means over all entries (at most ``k`` of them)."""
+    if k == 1:
+        return np.array([staged.select("unit").head()["unit"]])
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
+    model = KMeans(k=k, distanceMeasure="cosine", seed=seed).fit(
+        staged.select(array_to_vector("unit").alias("features")))
+    centroids = np.array([np.asarray(c) for c in model.clusterCenters()])
+    norms = np.linalg.norm(centroids, axis=1)
+    return centroids[norms > 0] / norms[norms > 0, None]
 
-def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int = DEFAULT_CELLS,
-                     seed: int = 7, max_passes: int = 60, work: str | None = None) -> CellIndex:
-    """Build the cell index of a vector table; entries and cells are written to ``work``.
 
-    Seeds come from k-means++ on a bounded sample of the unit vectors (the
-    whole index when it has at most ``SEED_SAMPLE`` entries); Lloyd passes
-    over all entries then run in Spark until no entry changes cell.
+def _settle(staged: DataFrame, centroids: np.ndarray, k: int, dim: int,
+            max_passes: int) -> np.ndarray:
+    """Refine until each centroid is the mean of its members and no cell is empty.
+
+    Missing or empty cells restart at the distinct vectors farthest from their
+    centroids. Fewer than ``k`` centroids come back only when the entries have
+    fewer distinct vectors.
     """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
+    for step in range(max_passes):
+        rows = (staged.select("unit").mapInPandas(_summer(centroids, dim), _SUM_SCHEMA)
+                .groupBy("cell").agg(Summarizer.sum(array_to_vector("total")).alias("total"))
+                .orderBy("cell").collect())
+        means = centroids[[r["cell"] for r in rows]]
+        for i, row in enumerate(rows):
+            total = row["total"].toArray()
+            norm = np.linalg.norm(total)
+            means[i] = total / norm if norm > 0 else means[i]
+        fresh = []
+        if len(means) < k:
+            far = staged.select("unit").mapInPandas(
+                _distances(means, dim), "unit array<double>, own_cos double")
+            fresh = [r["unit"] for r in far.where(F.col("own_cos") < 1 - 1e-9).groupBy("unit")
+                     .agg(F.min("own_cos").alias("own_cos"))
+                     .orderBy("own_cos", "unit").limit(k - len(means)).collect()]
+        if not fresh and len(means) == len(centroids) and np.abs(means - centroids).max() < 1e-7:
+            log.info("cell index: settled after %d passes", step + 1)
+            return centroids
+        centroids = np.concatenate([means, np.array(fresh).reshape(-1, dim)])
+    raise RuntimeError(f"the cell index did not settle within {max_passes} passes")
+
+
+def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int | None = None,
+                     cell_size: int = PROBED_CELL, settled: bool = False, seed: int = 7,
+                     max_passes: int = 1000, work: str | None = None) -> CellIndex:
+    """Build the cell index of a vector table; its entries are written to ``work``.
+
+    There are ``cells`` cells, or one per ``cell_size`` entries, and never more
+    than entries. Search is right with any centroids. A ``settled`` index also
+    has no empty cell and its centroids are the means of their members; the
+    build fails if that is not reached in ``max_passes`` passes. The centroids
+    are held in memory by every task: 10,000 cells of 1,024 elements take 80 MB.
+    """
     spark = vectors.sparkSession
     ship_package(spark)
     work = work or new_work_dir(spark, "cell_index")
     counted = Observation("entries")
-    (spread(valid_entries(vectors, dim))
+    (valid_entries(vectors, dim)
+     .orderBy("document_id", "chunk", F.xxhash64("embedding"))
      .withColumn("entry_id", F.monotonically_increasing_id())
-     .mapInPandas(_with_units(dim), _ENTRY_UNIT_SCHEMA)
+     .select("entry_id", "document_id", "chunk", "embedding")
      .observe(counted, F.count(F.lit(1)).alias("n"))
-     .write.mode("overwrite").parquet(work + "/entries0"))
+     .mapInPandas(_with_units(dim), _UNIT_SCHEMA)
+     .write.mode("overwrite").parquet(work + "/units"))
     n = counted.get["n"]
-    if n == 0:
-        raise ValueError("the vector table has no valid entries")
-    staged = spark.read.parquet(work + "/entries0")
-    entries = staged.drop("unit")
-    units = staged.select("entry_id", "unit")
-    fraction = min(1.0, SEED_SAMPLE / n)
-    picked = units.sample(fraction=fraction, seed=seed) if fraction < 1.0 else units
-    sample = np.array([r["unit"] for r in picked.limit(SEED_SAMPLE).collect()],
-                      dtype=np.float32).astype(np.float64)
-    distinct = np.unique(sample, axis=0)
-    # Entries that share a vector cannot sit in different cells, so the cell
-    # count is also capped by the number of distinct vectors.
-    k = min(cells, n, len(distinct))
-    current = kmeans_plus_plus(distinct, k, seed)
-    previous = None
-    assigned = None
-    converged = False
-    started = time.perf_counter()
-    log.info("cell index: %d entries, %d cells, k-means seeded", n, k)
-    for step in range(max_passes):
-        assigned = units.mapInPandas(_assigner(current, previous, dim), _ASSIGN_SCHEMA)
-        stats = (assigned.groupBy("cell")
-                 .agg(Summarizer.sum(array_to_vector("unit")).alias("total"),
-                      F.count(F.lit(1)).alias("size"),
-                      F.sum("changed").alias("changed"))
-                 .collect())
-        changed = sum(r["changed"] for r in stats)
-        log.info("cell index: pass %d, %d entries changed cell, %.1f s", step, changed,
-                 time.perf_counter() - started)
-        totals = {r["cell"]: np.asarray(r["total"].toArray()) for r in stats}
-        empty = [c for c in range(k) if c not in totals]
-        new = current.copy()
-        for c, total in totals.items():
-            new[c] = total / np.linalg.norm(total)
-        if empty:
-            far = (assigned.orderBy("own_cos", "entry_id").limit(4 * len(empty) + 8)
-                   .select("unit").collect())
-            taken = {tuple(v) for v in new[[c for c in range(k) if c in totals]]}
-            fresh = []
-            for row in far:
-                key = tuple(row["unit"])
-                if key not in taken:
-                    taken.add(key)
-                    fresh.append(np.asarray(row["unit"]))
-            for c, vec in zip(empty, fresh):
-                new[c] = vec
-        if previous is not None and changed == 0 and not empty:
-            converged = True
-            break
-        previous, current = current, new
-    if not converged:
-        assigned = units.mapInPandas(_assigner(current, None, dim), _ASSIGN_SCHEMA)
-    final = assigned.select("entry_id", "cell", "own_cos")
-    final.write.mode("overwrite").parquet(work + "/assignment")
-    final = spark.read.parquet(work + "/assignment")
-    summary = {r["cell"]: (r["size"], r["min_cos"]) for r in final.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("size"), F.min("own_cos").alias("min_cos")).collect()}
-    sizes = np.array([summary.get(c, (0, 1.0))[0] for c in range(k)], dtype=np.int64)
-    radii = np.array([math.acos(max(-1.0, min(1.0, summary.get(c, (0, 1.0))[1])))
-                      for c in range(k)])
-    cell_rows = [(c, [float(v) for v in current[c]], int(sizes[c]), float(radii[c]))
-                 for c in range(k)]
+    staged = spark.read.parquet(work + "/units")
+    k = min(cells or math.ceil(n / cell_size), n)
+    centroids = _seed_centroids(staged, k, seed) if n else np.zeros((0, dim))
+    if settled and n:
+        centroids = _settle(staged, centroids, k, dim, max_passes)
+    log.info("cell index: %d entries, %d cells", n, len(centroids))
+    placed = staged.mapInPandas(_assigner(centroids, dim), _CELL_SCHEMA) if n else (
+        staged.drop("unit").withColumns({"cell": F.lit(0), "own_cos": F.lit(1.0)}))
+    placed.write.mode("overwrite").parquet(work + "/entries")
+    entries = spark.read.parquet(work + "/entries")
+    if settled and len(centroids) < k:
+        entries, centroids = _split_copies(entries, centroids, k)
+    sizes = np.zeros(len(centroids), dtype=np.int64)
+    radii = np.zeros(len(centroids))
+    for row in entries.groupBy("cell").agg(F.count(F.lit(1)).alias("size"),
+                                           F.min("own_cos").alias("own_cos")).collect():
+        sizes[row["cell"]] = row["size"]
+        radii[row["cell"]] = math.acos(max(-1.0, min(1.0, row["own_cos"])))
+    cell_rows = [(c, centroids[c].tolist(), int(sizes[c]), float(radii[c]))
+                 for c in range(len(centroids))]
     cells_df = spark.createDataFrame(
         cell_rows, "cell int, centroid array<float>, size long, radius double")
-    with_cell = entries.join(final.select("entry_id", "cell"), "entry_id")
-    with_cell.write.mode("overwrite").parquet(work + "/entries")
-    return CellIndex(spark.read.parquet(work + "/entries"), cells_df, dim, current, sizes, radii)
+    return CellIndex(entries.drop("own_cos"), cells_df, dim, centroids, sizes, radii)
+
+
+def _split_copies(entries: DataFrame, centroids: np.ndarray,
+                  k: int) -> tuple[DataFrame, np.ndarray]:
+    """Reach ``k`` cells when vectors repeat: some copies get cells of their own."""
+    first = entries.groupBy("cell").agg(F.min("entry_id").alias("first"))
+    moved = (entries.join(F.broadcast(first), "cell").where(F.col("entry_id") != F.col("first"))
+             .select("entry_id", "cell").orderBy("entry_id").limit(k - len(centroids)).collect())
+    own = entries.sparkSession.createDataFrame(
+        [(r["entry_id"], len(centroids) + i) for i, r in enumerate(moved)],
+        "entry_id long, own_cell int")
+    split = (entries.join(F.broadcast(own), "entry_id", "left")
+             .withColumn("cell", F.coalesce("own_cell", "cell")).drop("own_cell"))
+    return split, np.concatenate([centroids, centroids[[r["cell"] for r in moved]]])
 
 
 # ----------------------------------------------------------------- search
 
-_PROBE_SCHEMA = T.StructType([
-    T.StructField("qkey", T.LongType()),
-    T.StructField("cell", T.IntegerType()),
-    T.StructField("bound", T.DoubleType()),
-    T.StructField("first", T.BooleanType()),
-])
+_PROBE_SCHEMA = "qkey long, cell int"
+
 
+def _prober(index: CellIndex, budget: int, beyond: bool = False):
+    """Each question's nearest cells until they hold ``budget`` entries.
 
-def _prober(index: CellIndex, first_budget: int, all_budget: int | None):
+    With ``beyond``, the other cells instead: those that may hold an entry
+    scoring at least the question's ``threshold``.
+    """
     centroids, sizes, radii, dim = index.centroids, index.sizes, index.radii, index.dim
 
     def probe(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            q = _stack(pdf["embedding"], dim)
-            q = q / np.linalg.norm(q, axis=1, keepdims=True)
-            cos = np.clip(q @ centroids.T, -1.0, 1.0)
-            angle = np.arccos(cos)
-            bound = np.cos(np.maximum(0.0, angle - radii[None, :]))
-            order = np.argsort(-cos, axis=1, kind="stable")
-            keys, cells, bounds, firsts = [], [], [], []
-            for i, qk in enumerate(pdf["qkey"].values):
-                ranked = order[i]
-                cum = np.cumsum(sizes[ranked])
-                n_first = int(np.searchsorted(cum, first_budget) + 1)
-                n_first = min(n_first, len(ranked))
-                chosen = ranked if all_budget is None else ranked[:n_first]
-                for j, c in enumerate(chosen):
-                    keys.append(qk)
-                    cells.append(int(c))
-                    bounds.append(float(bound[i, c]))
-                    firsts.append(j < n_first)
-            yield pd.DataFrame({"qkey": np.asarray(keys, dtype=np.int64),
-                                "cell": np.asarray(cells, dtype=np.int32),
-                                "bound": np.asarray(bounds, dtype=np.float64),
-                                "first": np.asarray(firsts, dtype=bool)})
+            for at in range(0, len(pdf), _SLICE):
+                part = pdf.iloc[at:at + _SLICE]
+                q = _stack(part["embedding"], dim)
+                q = q / np.linalg.norm(q, axis=1, keepdims=True)
+                cos = np.clip(q @ centroids.T, -1.0, 1.0)
+                order = np.argsort(-cos, axis=1, kind="stable")
+                held = np.cumsum(sizes[order], axis=1)
+                wanted = np.zeros(cos.shape, dtype=bool)
+                np.put_along_axis(wanted, order, held - sizes[order] < budget, axis=1)
+                if beyond:
+                    bound = np.cos(np.maximum(0.0, np.arccos(cos) - radii[None, :]))
+                    wanted = ~wanted & (bound + BOUND_MARGIN
+                                        >= part["threshold"].to_numpy()[:, None])
+                rows, cells = np.nonzero(wanted & (sizes > 0))
+                yield pd.DataFrame({"qkey": part["qkey"].to_numpy()[rows],
+                                    "cell": cells.astype(np.int32)})
 
     return probe
 
@@ -314,11 +325,12 @@ def _scorer(k: int, dim: int):
         sims = (q @ e.T) / (qn[:, None] * en[None, :])
         ids = entries["entry_id"].values.astype(np.int64)
         take = min(k, len(ids))
-        # The k-th best score of each question; every entry scoring at least
-        # that much is kept, so ties at the boundary are settled later by
-        # (document_id, chunk).
         kth = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
         rows, cols = np.nonzero(sims >= kth[:, None])
+        order = np.lexsort((ids[cols], -sims[rows, cols], rows))
+        rows, cols = rows[order], cols[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        rows, cols = rows[rank < k], cols[rank < k]
         return pd.DataFrame({"qkey": questions["qkey"].values.astype(np.int64)[rows],
                              "entry_id": ids[cols], "score": sims[rows, cols]})
     return score
@@ -351,12 +363,10 @@ def _score_pairs(pairs: DataFrame, questions: DataFrame, index: CellIndex, k: in
             .applyInPandas(scorer, _CANDIDATE_SCHEMA))
 
 
-def _top_k(candidates: DataFrame, index: CellIndex, k: int) -> DataFrame:
-    """Best ``k`` per question: score descending, then document_id, then chunk."""
-    named = (candidates.dropDuplicates(["qkey", "entry_id"])
-             .join(index.entries.select("entry_id", "document_id", "chunk"), "entry_id"))
-    w = Window.partitionBy("qkey").orderBy(F.desc("score"), "document_id", "chunk", "entry_id")
-    return named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def _top_k(candidates: DataFrame, k: int) -> DataFrame:
+    """Best ``k`` per question: score descending, ties in entry order."""
+    w = Window.partitionBy("qkey").orderBy(F.desc("score"), "entry_id")
+    return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def _hits(top: DataFrame) -> DataFrame:
@@ -384,146 +394,51 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
     asked.write.mode("overwrite").parquet(work + "/questions")
     asked = spark.read.parquet(work + "/questions")
     valid = asked.where(vector_problem(F.col("embedding"), index.dim).isNull())
-    if method == "exact":
-        probes = spread(valid).mapInPandas(_prober(index, k, None), _PROBE_SCHEMA)
-    elif method == "approximate":
-        probes = spread(valid).mapInPandas(_prober(index, num_candidates, num_candidates),
-                                           _PROBE_SCHEMA)
-    else:
+    if method not in ("exact", "approximate"):
         raise ValueError(method)
-    probes.write.mode("overwrite").parquet(work + "/probes")
-    probes = spark.read.parquet(work + "/probes")
-    first = _score_pairs(probes.where("first").select("qkey", "cell"), valid, index, k,
-                         entry_block, question_block)
-    if method == "exact":
-        first.write.mode("overwrite").parquet(work + "/first")
-        first = spark.read.parquet(work + "/first")
-        ranked = _top_k(first, index, k)
-        threshold = ranked.groupBy("qkey").agg(
-            F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(-2.0))
-            .alias("threshold"))
-        rest = (probes.where(~F.col("first")).join(threshold, "qkey")
-                .where(F.col("bound") + BOUND_MARGIN >= F.col("threshold"))
-                .select("qkey", "cell"))
-        more = _score_pairs(rest, valid, index, k, entry_block, question_block)
-        candidates = first.unionByName(more)
-    else:
-        candidates = first
-    hits = _hits(_top_k(candidates, index, k))
-    empty = F.array().cast(T.ArrayType(HIT))
-    return (asked.select("qkey").join(hits, "qkey", "left")
-            .select(F.col("qkey").alias(key),
-                    F.coalesce(F.col("search_results"), empty).alias("search_results")))
-
-
-# ----------------------------------------------------------------- small indexes
-
-BROADCAST_LIMIT = 64 << 20
-
-_HITS_SCHEMA = T.StructType([
-    T.StructField("qkey", T.LongType()),
-    T.StructField("search_results", T.ArrayType(HIT)),
-])
-
-
-@dataclass
-class BroadcastIndex:
-    """A vector index small enough to ship whole to every task."""
-
-    handle: object   # broadcast of (matrix, norms, document_ids, chunks)
-    dim: int
-    size: int
-
-
-def broadcast_index(vectors: DataFrame, dim: int = DEFAULT_DIM,
-                    limit_bytes: int = BROADCAST_LIMIT) -> BroadcastIndex | None:
-    """Collect and broadcast the index when its measured size is within ``limit_bytes``.
-
-    The size (vectors plus text) is measured first with one aggregate; when it
-    is over the limit, ``None`` is returned and callers use the cell index.
-    Entries are ordered by (document_id, chunk), so the position of an entry
-    breaks score ties.
-    """
-    entries = valid_entries(vectors, dim)
-    size = entries.agg(F.count(F.lit(1)).alias("n"),
-                       F.coalesce(F.sum(F.length("chunk") + F.length("document_id")),
-                                  F.lit(0)).alias("text")).collect()[0]
-    if size["n"] * dim * 4 + size["text"] > limit_bytes:
-        return None
-    rows = entries.orderBy("document_id", "chunk").collect()
-    matrix = np.array([np.asarray(r["embedding"], dtype=np.float32) for r in rows],
-                      dtype=np.float32).reshape(len(rows), dim)
-    norms = np.linalg.norm(matrix.astype(np.float64), axis=1)
-    ids = [r["document_id"] for r in rows]
-    chunks = [r["chunk"] for r in rows]
-    handle = vectors.sparkSession.sparkContext.broadcast((matrix, norms, ids, chunks))
-    return BroadcastIndex(handle, dim, len(rows))
-
-
-def _small_searcher(index: BroadcastIndex, k: int):
-    handle, dim = index.handle, index.dim
-
-    def run(batches):
-        matrix, norms, ids, chunks = handle.value
-        e = matrix.astype(np.float64)
-        for pdf in batches:
-            results = []
-            for vec in pdf["embedding"]:
-                q = np.asarray(vec, dtype=np.float64)
-                if len(e) == 0:
-                    results.append([])
-                    continue
-                scores = (e @ q) / (norms * np.linalg.norm(q))
-                take = min(k, len(scores))
-                # Score descending; entries are stored in (document_id, chunk)
-                # order, so the position breaks ties.
-                order = np.lexsort((np.arange(len(scores)), -scores))[:take]
-                results.append([(ids[i], chunks[i], float(scores[i])) for i in order])
-            yield pd.DataFrame({"qkey": pdf["qkey"].values, "search_results": results})
-    return run
 
+    def scored(asking: DataFrame, budget: int, beyond: bool = False) -> DataFrame:
+        name = f"{work}/{'more' if beyond else 'first'}"
+        asking.mapInPandas(_prober(index, budget, beyond), _PROBE_SCHEMA).write.mode(
+            "overwrite").parquet(name + "_cells")
+        return _score_pairs(spark.read.parquet(name + "_cells"), valid, index, k,
+                            entry_block, question_block)
 
-def search_broadcast(questions: DataFrame, index: BroadcastIndex, key: str = "question_id",
-                     embedding: str = "embedding", k: int = 3) -> DataFrame:
-    """Exact top-k against a broadcast index: one matrix product per question batch."""
-    ship_package(questions.sparkSession)
-    asked = questions.select(F.col(key).cast("long").alias("qkey"),
-                             F.col(embedding).alias("embedding")).dropDuplicates(["qkey"])
-    valid = asked.where(vector_problem(F.col("embedding"), index.dim).isNull())
-    hits = spread(valid).mapInPandas(_small_searcher(index, k), _HITS_SCHEMA)
+    if method == "approximate":
+        top = _top_k(scored(valid, num_candidates), k)
+    else:
+        top = _top_k(scored(valid, k), k)
+        if len(index.sizes) > 1:  # with one cell, nothing is left to probe
+            top.drop("rank").write.mode("overwrite").parquet(work + "/first")
+            top = spark.read.parquet(work + "/first")
+            threshold = top.groupBy("qkey").agg(
+                F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(-2.0))
+                .alias("threshold"))
+            more = scored(valid.join(threshold, "qkey"), k, beyond=True)
+            top = _top_k(top.unionByName(more), k)
+    hits = _hits(top.join(index.entries.select("entry_id", "document_id", "chunk"), "entry_id"))
     empty = F.array().cast(T.ArrayType(HIT))
     return (asked.select("qkey").join(hits, "qkey", "left")
             .select(F.col("qkey").alias(key),
                     F.coalesce(F.col("search_results"), empty).alias("search_results")))
 
 
-def exact_search(questions: DataFrame, vectors: DataFrame, key: str = "question_id",
-                 embedding: str = "embedding", k: int = 3, dim: int = DEFAULT_DIM,
-                 limit_bytes: int = BROADCAST_LIMIT, work: str | None = None) -> DataFrame:
-    """Exact top-k: broadcast when the index is measured small, else the cell index."""
-    small = broadcast_index(vectors, dim, limit_bytes)
-    if small is not None:
-        return search_broadcast(questions, small, key, embedding, k)
-    index = build_cell_index(vectors, dim=dim, work=None if work is None else work + "/index")
-    return search(questions, index, key, embedding, k, method="exact", work=work)
-
-
 class ExactSearcher:
-    """Exact top-k over one vector table, for many question sets.
-
-    The index is measured once: a small one is broadcast once, a large one
-    gets a cell index once; each call then searches a set of questions.
-    """
+    """Exact top-k over one vector table, for many question sets: the index is built once."""
 
-    def __init__(self, vectors: DataFrame, dim: int = DEFAULT_DIM,
-                 limit_bytes: int = BROADCAST_LIMIT, work: str | None = None):
+    def __init__(self, vectors: DataFrame, dim: int = DEFAULT_DIM, cell_size: int = SCANNED_CELL,
+                 work: str | None = None):
         self.dim = dim
-        self.small = broadcast_index(vectors, dim, limit_bytes)
-        self.cells = None if self.small is not None else build_cell_index(
-            vectors, dim=dim, work=None if work is None else work + "/index")
+        self.index = build_cell_index(vectors, dim=dim, cell_size=cell_size,
+                                      work=None if work is None else work + "/index")
 
     def __call__(self, questions: DataFrame, key: str = "question_id",
                  embedding: str = "embedding", k: int = 3, work: str | None = None) -> DataFrame:
-        if self.small is not None:
-            return search_broadcast(questions, self.small, key, embedding, k)
-        return search(questions, self.cells, key, embedding, k, method="exact", work=work)
+        return search(questions, self.index, key, embedding, k, method="exact", work=work)
+
+
+def exact_search(questions: DataFrame, vectors: DataFrame, key: str = "question_id",
+                 embedding: str = "embedding", k: int = 3, dim: int = DEFAULT_DIM,
+                 cell_size: int = SCANNED_CELL, work: str | None = None) -> DataFrame:
+    """Exact top-k of each question over a vector table."""
+    return ExactSearcher(vectors, dim, cell_size, work)(questions, key, embedding, k, work)

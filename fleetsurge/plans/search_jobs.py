@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ..functions.ranges import covers, time_ranges
 from ..functions.timefns import minute_of_day
-from ..operators.retrieval import (DEFAULT_DIM, CellIndex, build_cell_index, exact_search,
-                                   search, validate_vectors)
+from ..operators.retrieval import (DEFAULT_DIM, LISTED_CELLS, CellIndex, build_cell_index,
+                                   exact_search, search, validate_vectors)
 from ..session import new_work_dir
 from ..sources.tables import read_table
 
@@ -31,7 +31,8 @@ def kb_index(spark: SparkSession, data_dir: str) -> CellIndex:
 
 def ivf_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index entry with its similarity cell and the cell's centroid."""
-    index = kb_index(spark, data_dir)
+    index = build_cell_index(read_table(spark, data_dir, "kb_vectors"), cells=LISTED_CELLS,
+                             settled=True)
     return index.entries.join(index.cells.select("cell", "centroid"), "cell").select(
         "document_id", "chunk", "cell", "centroid")
 

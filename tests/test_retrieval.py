@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fleetsurge.operators.retrieval import build_cell_index, exact_search, search
+from fleetsurge.operators.retrieval import _prober, build_cell_index, exact_search, search
 from fleetsurge.plans import search_jobs
 
 
@@ -55,11 +55,11 @@ def test_exact_search_matches_brute_force(spark, data_root, sf):
     same_hits(got, want)
 
 
-def test_cell_path_exact_search_matches_brute_force(spark, data_root):
+def test_exact_search_over_many_cells_matches_brute_force(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     qs_df = search_jobs.questions(spark, d)
     got = as_dict(exact_search(qs_df, spark.read.parquet(os.path.join(d, "kb_vectors.parquet")),
-                               limit_bytes=0))
+                               cell_size=20))
     qs = pd.read_parquet(os.path.join(d, "surge_questions.parquet")).drop_duplicates("question_id")
     same_hits(got, brute_force(qs, pd.read_parquet(os.path.join(d, "kb_vectors.parquet"))))
 
@@ -87,9 +87,11 @@ def test_small_index_edge_cases(spark):
     assert flat.top_document_3 is None and flat.top_document_2 == "c"
 
 
-def test_cell_index_invariants(spark, data_root):
-    d = os.path.join(data_root, "sf0.1")
-    index = build_cell_index(spark.read.parquet(os.path.join(d, "kb_vectors.parquet")))
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_cell_index_invariants(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
+    index = build_cell_index(spark.read.parquet(os.path.join(d, "kb_vectors.parquet")),
+                             cells=64, settled=True)
     entries = index.entries.toPandas()
     cells = index.cells.toPandas().sort_values("cell")
     k = len(cells)
@@ -113,3 +115,34 @@ def test_approximate_recall(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     row = search_jobs.search_recall_report(spark, d).collect()[0]
     assert row.questions > 0 and row.mean_recall_at_3 >= 0.9
+
+
+def test_empty_index_gives_empty_hits(spark):
+    none = spark.createDataFrame([("z", "Z", [0.0, 0.0])],
+                                 "document_id string, chunk string, embedding array<float>")
+    asked = spark.createDataFrame([(1, [1.0, 0.0])], "question_id long, embedding array<float>")
+    index = build_cell_index(none, dim=2)
+    for method in ("exact", "approximate"):
+        assert search(asked, index, method=method).collect()[0].search_results == []
+
+
+def test_candidates_stay_near_the_budget_on_a_large_index(spark):
+    # Generated vectors: 50,000 entries around 2,000 centres, and 200 questions near them.
+    rng = np.random.default_rng(3)
+    dim, n = 16, 50_000
+    centres = rng.normal(size=(2_000, dim))
+    x = (centres[rng.integers(len(centres), size=n)] + 0.2 * rng.normal(size=(n, dim))).astype("f4")
+    q = (centres[:200] + 0.2 * rng.normal(size=(200, dim))).astype("f4")
+    vectors = spark.createDataFrame(pd.DataFrame({
+        "document_id": [f"d{i:05}" for i in range(n)], "chunk": "", "embedding": list(x)}),
+        "document_id string, chunk string, embedding array<float>")
+    asked = spark.createDataFrame(pd.DataFrame({"question_id": range(200), "embedding": list(q)}),
+                                  "question_id long, embedding array<float>")
+    index = build_cell_index(vectors, dim=dim)
+    probed = pd.concat(_prober(index, 500)([pd.DataFrame({"qkey": range(200), "embedding": list(q)})]))
+    assert 500 <= index.sizes[probed.cell].sum() / 200 <= 800
+    got = as_dict(search(asked, index, method="approximate"))
+    sims = (q / np.linalg.norm(q, axis=1, keepdims=True)) @ (x / np.linalg.norm(x, axis=1, keepdims=True)).T
+    best = np.argsort(-sims, axis=1)[:, :3]
+    found = [len({f"d{i:05}" for i in best[j]} & {h[0] for h in got[j]}) for j in range(200)]
+    assert np.mean(found) / 3 >= 0.9
