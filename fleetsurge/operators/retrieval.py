@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import HIT
-from ..session import new_work_dir, ship_package
+from ..session import new_work_dir, ship_package, spread
 
 log = logging.getLogger(__name__)
 
@@ -161,15 +161,15 @@ def _summer(centroids: np.ndarray, dim: int):
     return run
 
 
-def _seed_centroids(staged: DataFrame, k: int, seed: int) -> np.ndarray:
+def _seed_centroids(staged: DataFrame, k: int, seed: int, passes: int) -> np.ndarray:
     """Unit centroids from Spark ML's k-means over all entries (at most ``k`` of them)."""
     if k == 1:
         return np.array([staged.select("unit").head()["unit"]])
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed).fit(
-        staged.select(array_to_vector("unit").alias("features")))
+    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=passes).fit(
+        spread(staged.select(array_to_vector("unit").alias("features"))))
     centroids = np.array([np.asarray(c) for c in model.clusterCenters()])
     norms = np.linalg.norm(centroids, axis=1)
     return centroids[norms > 0] / norms[norms > 0, None]
@@ -234,7 +234,7 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int | No
     n = counted.get["n"]
     staged = spark.read.parquet(work + "/units")
     k = min(cells or math.ceil(n / cell_size), n)
-    centroids = _seed_centroids(staged, k, seed) if n else np.zeros((0, dim))
+    centroids = _seed_centroids(staged, k, seed, 20 if settled else 5) if n else np.zeros((0, dim))
     if settled and n:
         centroids = _settle(staged, centroids, k, dim, max_passes)
     log.info("cell index: %d entries, %d cells", n, len(centroids))
