@@ -1,11 +1,12 @@
 """Rejecting documents whose statistics are far from those of their kind.
 
 For every language and source the minimum-covariance-determinant estimate
-finds the centre and spread of the most compact three quarters of the
-documents; a document is rejected when its transformed statistics lie too far
-out by the Mahalanobis distance. Junk cannot hide by being common, as the
-estimate never rests on the outer quarter. Everything is built from DataFrame
-functions; texts are read once and never shuffled.
+finds the centre and spread of the most compact half of the documents; a
+document is rejected when its transformed statistics lie too far out by the
+Mahalanobis distance. Junk cannot hide by being common, as the estimate never
+rests on the outer half: only where most documents of a group are junk do they
+count as usual. Everything is built from DataFrame functions; texts are read
+once and never shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +26,11 @@ _MEASURES = {
     "sqrt(n_repeat_words / (n_words + 1))": 0.12,
 }
 _P = len(_MEASURES)
-_CORE = 0.75     # part of a group that the estimate rests on
+_CORE = 0.5      # part of a group that the estimate rests on
+# The inner half of a normal distribution spreads less than its inner three
+# quarters, which distances are measured by: the ratio of the two variances,
+# P(X6 <= q) / P(X4 <= q) for chi-squared X and the quantile q of X4 at each part.
+_WIDEN = 1.4185
 _STEPS = 4       # concentration steps
 _SHARED = 50     # documents' weight of the language's estimate in that of a group
 _SPACE = r"[\\x20\\x09-\\x0D]+"
@@ -93,7 +98,7 @@ def robust_fits(rows: DataFrame) -> DataFrame:
     """Centre ``m0``.. and Cholesky factor ``l00``.. per ``kind`` and ``origin``.
 
     The start is the median with a common spread; each concentration step then
-    refits on the three quarters of a group nearest to the last fit.
+    refits on the half of a group nearest to the last fit.
     """
     fits = rows.groupBy("kind", "origin").agg(
         *[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(_P)]) \
@@ -121,7 +126,7 @@ def _fit(core: DataFrame) -> DataFrame:
     fits = means.selectExpr("*", *[f"s{i} as m{i}" for i in range(_P)])
     for i, least in enumerate(_MEASURES.values()):
         for j in range(i + 1):
-            rest = f"s{i}{j} - s{i} * s{j}" + "".join(f" - l{i}{k} * l{j}{k}" for k in range(j))
+            rest = f"{_WIDEN} * (s{i}{j} - s{i} * s{j})" + "".join(f" - l{i}{k} * l{j}{k}" for k in range(j))
             value = f"sqrt(greatest({rest}, 0) + {least * least})" if i == j else f"({rest}) / l{j}{j}"
             fits = fits.selectExpr("*", f"{value} as l{i}{j}")
     return fits.drop(*sums)

@@ -79,6 +79,14 @@ def test_quality_rules_count_and_reject(spark, odd_docs, no_docs):
     assert quality_rules.judge(no_docs).count() == 0
 
 
+def test_common_junk_of_a_source_is_rejected(spark):
+    # Made-up texts: two of five documents of the source have a symbol after every word.
+    rows = [(i, made_up_text(i, 60 + i % 90).replace(" ", "# " if i % 5 < 2 else " "), "xx", "s")
+            for i in range(1000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert all(r.kept == (r.doc_id % 5 >= 2) for r in quality_rules.judge(made).collect())
+
+
 def test_quality_model_learns(spark, odd_docs, no_docs):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(2000, 12))
