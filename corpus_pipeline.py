@@ -13,23 +13,33 @@ from fleetsurge.llm import language, near_duplicates, packing, quality_rules
 from fleetsurge.session import new_work_dir
 from fleetsurge.sources.tables import read_table
 
+_KEY = "_row_key"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the models know; ``lang`` of the table teaches them."""
-    models = language.train(docs, language.read_pieces())
-    found = language.identify(docs, models).where((F.col("lang_pred") != language.UNKNOWN)
-                                                  & (F.col("score") >= 0.5))
-    return _only(docs, found)
+    rows = _keyed(spark, docs)
+    models = language.train(rows, language.read_pieces(), id_col=_KEY)
+    found = language.identify(rows, models, id_col=_KEY).where(
+        (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
+    return _only(rows, found)
 
 
 def keep_usual_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose statistics are like those of their language and source."""
-    return _only(docs, quality_rules.judge(docs).where("kept"))
+    rows = _keyed(spark, docs)
+    return _only(rows, quality_rules.judge(rows, id_col=_KEY).where("kept"))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    """The document with the smallest id of each group of near duplicates."""
+    rows = _keyed(spark, docs)
+    groups = near_duplicates.near_duplicates(rows, id_col=_KEY).select(
+        F.col("doc_id").alias(_KEY), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", _KEY))
+    chosen = rows.select(_KEY, "doc_id").join(groups, _KEY).groupBy("component_id").agg(
+        first.alias("first"))
+    return _only(rows, chosen.select(F.col(f"first.{_KEY}").alias("doc_id")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id was found; a row without an id can't be judged and goes."""
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, as ids may be missing or repeated.
+
+    The table is written, so that all who read it see the same keys.
+    """
+    path = new_work_dir(spark, "keyed")
+    docs.withColumn(_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _only(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The keyed rows whose key was found, without the key."""
+    keys = found.select(F.col("doc_id").alias(_KEY))
+    return rows.join(keys, _KEY, "left_semi").select(rows.columns).drop(_KEY)
