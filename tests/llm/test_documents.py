@@ -131,6 +131,21 @@ def test_ngram_scores_match_plain_counts(odd_docs, no_docs):
     assert ngram_scores.score(no_docs, odd_docs).count() == 0
 
 
+def test_ngram_scores_know_the_pairs_of_all_words(spark):
+    # Made-up texts of 20,000 words that are all equally rare.
+    names = [f"w{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(0, " ".join(names)), (1, " ".join(names[::-1]))],
+                                 "doc_id long, text string")
+    learned = docs.where("doc_id = 0")
+    size = 2 * 20_001 + 1
+    own, trust = 2 / size, 200
+    seen = math.log10(own) + 20_000 * math.log10((1 + trust * own) / (1 + trust))
+    for limits in ({}, {"room": 9_000}, {"frequent_words": 0, "room": 9_000}):
+        found = {r.doc_id: r.score for r in ngram_scores.score(docs, learned, **limits).collect()}
+        assert found[0] == pytest.approx(seen, rel=1e-6)
+        assert found[1] < 1.3 * seen
+
+
 def test_byte_tokens_round_trip(odd_docs, no_docs):
     ranks = byte_tokens.read_ranks()
     coded = byte_tokens.decode(byte_tokens.encode(odd_docs, ranks), ranks)
