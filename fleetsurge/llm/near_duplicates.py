@@ -8,6 +8,11 @@ the documents that share its first places, and how many places must agree
 adapts to the region: three where few documents meet, more where many do.
 Every set of neighbours is then compared on the full shingle sets.
 
+Where many documents meet, asking for more places can part a linked pair. The
+documents of such regions are therefore also joined on their rarest shingles,
+of which a linked pair shares one for certain; only pairs that are not in one
+group yet are compared.
+
 Equal shingle sets count once, so exact copies, however many, cost nothing
 after the first aggregation. Sets travel only for documents that have
 neighbours, and no task gets more than ``region`` of them for one comparison.
@@ -23,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from .arrow import keyed_texts, map_texts
+from .arrow import count_keys, keyed_texts, map_texts
 from .components import connected_components
 from .words import keys, mix, shingle_set, word_hashes
 
 _PLACES = 48          # length of a signature
 _ORDERS = 16          # sorted orders of it; 3 places each let 0.9998 of links at 0.75 meet
 _DEPTHS = range(3, 13)
+_RARITY_SLOTS = 2 ** 20  # counters that shingles are ordered by
 _MEMBER_BITS = 2 ** 26  # size of the broadcast table of documents with neighbours: 8 MiB
 
 
@@ -63,17 +69,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Sets that differ and still share 3 of 4 shingles have at least three.
     candidates = sets.where("n_shingles >= 3 and id is not null")
-    _neighbourhoods(candidates, region).write.parquet(f"{work}/neighbours")
-    neighbours = spark.read.parquet(f"{work}/neighbours")
-
-    members = spark.sparkContext.broadcast(_member_bits(neighbours))
-    met = texts.withColumn("slot", _slot("id")).mapInArrow(_with_neighbours(members), _schema(
-        texts, "id {}, text string"))
-    shingles = map_texts(met, lambda: _shingles, "shingles binary")
-    links = (neighbours.join(shingles, "id")
-             .repartition("region").sortWithinPartitions("region", "id")
-             .select("region", "id", "shingles")
-             .mapInArrow(_linker(percent), _schema(texts, "a {0}, b {0}")))
+    neighbours, crowded = _neighbourhoods(candidates, region)
+    neighbours.write.parquet(f"{work}/neighbours")
+    links = _links(texts, spark.read.parquet(f"{work}/neighbours"), percent)
+    if crowded is not None:
+        links.write.parquet(f"{work}/links")
+        links = spark.read.parquet(f"{work}/links")
+        crowded.write.parquet(f"{work}/crowded")
+        _prefixes(texts, spark.read.parquet(f"{work}/crowded"), percent) \
+            .write.parquet(f"{work}/prefixes")
+        _parted_pairs(spark.read.parquet(f"{work}/prefixes"), connected_components(links), percent) \
+            .write.parquet(f"{work}/pairs")
+        links = links.unionByName(_links(texts, spark.read.parquet(f"{work}/pairs"), percent))
     groups = connected_components(links)
 
     named = (sets.select("set_a", "set_b", F.col("id").alias("node"))
@@ -85,6 +92,83 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def _links(texts: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents of each region, found on their full shingle sets."""
+    shingles = map_texts(_texts_of(texts, neighbours), lambda: _shingles, "shingles binary")
+    return (neighbours.join(shingles, "id")
+            .repartition("region").sortWithinPartitions("region", "id")
+            .select("region", "id", "shingles")
+            .mapInArrow(_linker(percent), _schema(texts, "a {0}, b {0}")))
+
+
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted ids, and a few others by chance."""
+    members = texts.sparkSession.sparkContext.broadcast(_member_bits(wanted))
+    return texts.withColumn("slot", _slot("id")).mapInArrow(
+        _with_neighbours(members), _schema(texts, "id {}, text string"))
+
+
+def _prefixes(texts: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Each crowded document's rarest shingles, as many as a linked pair can't avoid.
+
+    Sets of the sizes m <= n that are linked share at least 2p / (1 + p) * m and
+    p * n shingles. So the first one they share, in any one order of all
+    shingles, is among the first ``own`` of the smaller set and in the
+    ``prefix`` of the larger. Rare ones come first, as few documents meet there.
+    """
+    met = _texts_of(texts, crowded)
+    counts = count_keys(met, lambda: _slot_counts).toArrow()
+    table = np.zeros(_RARITY_SLOTS, np.int64)
+    table[counts["key"].to_numpy()] = counts["n"].to_numpy()
+    rarity = texts.sparkSession.sparkContext.broadcast(table)
+
+    def rarest(found: list) -> dict:
+        out = {"size": [], "own": [], "prefix": []}
+        for text in found:
+            shingles = shingle_set(word_hashes(text))
+            n = len(shingles)
+            order = np.argsort(rarity.value[_rarity_slot(shingles)], kind="stable")
+            out["size"].append(n)
+            out["own"].append(n + 1 + -2 * percent * n // (100 + percent))
+            out["prefix"].append(shingles[order][:n + 1 + -percent * n // 100].view(np.int64))
+        return out
+
+    return map_texts(met, lambda: rarest, "size long, own long, prefix array<long>").join(
+        crowded, "id", "left_semi")
+
+
+def _rarity_slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(_RARITY_SLOTS)).astype(np.int64)
+
+
+def _slot_counts(texts: list) -> tuple:
+    return np.unique(np.concatenate([_rarity_slot(shingle_set(word_hashes(text))) for text in texts]),
+                     return_counts=True)
+
+
+def _parted_pairs(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Rows (``region``, ``id``): pairs of different groups that may be linked.
+
+    Most documents that share a shingle are often in one group already. Each
+    pair to compare has a document outside that group, so only those look for
+    partners.
+    """
+    entries = (prefixes.join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id"))
+               .selectExpr("id", "size", "own", "component", "posexplode(prefix) as (at, shingle)")
+               .selectExpr("shingle", "id", "size", "component", "at < own as first"))
+    largest = (entries.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
+               .where("groups > 1").selectExpr("shingle", "most.component as main"))
+    outside = entries.join(largest, "shingle").where("component != main")
+    pairs = outside.alias("x").join(entries.alias("y"), "shingle").where(
+        "x.component != y.component and (y.component = x.main or x.id < y.id) and "
+        "if(x.size < y.size or x.size = y.size and x.id < y.id, x.first, y.first) and "
+        f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)").selectExpr(
+            "least(x.id, y.id) a", "greatest(x.id, y.id) b").distinct()
+    return pairs.selectExpr("xxhash64(a, b) region", "explode(array(a, b)) id")
+
+
 def _schema(texts: DataFrame, fields: str) -> str:
     return fields.format(texts.schema["id"].dataType.simpleString())
 
@@ -121,14 +205,16 @@ def _order_key(order: int, depth: int) -> str:
     return f"xxhash64({order}, {', '.join(f'signature[{p}]' for p in places)})"
 
 
-def _neighbourhoods(sets: DataFrame, region: int) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, region: int) -> tuple[DataFrame, DataFrame | None]:
     """Rows (``region``, ``id``): the documents to compare with each other.
 
+    Also returns the ``id`` of all documents in regions that had to be cut, if any.
+
     Regions with more than ``region`` documents are cut by one more place of
     the order, again and again. Sets that agree in all the places looked at are
     nearly equal; such regions are dealt into blocks that share one document.
     """
-    found, parents = [], None
+    found, parents, cut = [], None, None
     for depth in _DEPTHS:
         at = ", ".join(f"struct({_order_key(o, depth - 1)} parent, {_order_key(o, depth)} region)"
                        for o in range(_ORDERS))
@@ -145,6 +231,9 @@ def _neighbourhoods(sets: DataFrame, region: int) -> DataFrame:
         parents = counts.where(F.col("n") > region).select(F.col("region").alias("parent"), "n")
         if parents.isEmpty():
             break
+        if cut is None:
+            cut = entries.join(parents.withColumnRenamed("parent", "region"), "region",
+                               "left_semi").select("id").distinct()
     else:
         blocks = F.ceil(F.col("n") / region)
         crowded = entries.join(parents.withColumnRenamed("parent", "region"), "region")
@@ -157,7 +246,7 @@ def _neighbourhoods(sets: DataFrame, region: int) -> DataFrame:
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
-    return out
+    return out, cut
 
 
 def _slot(id_col) -> F.Column:

@@ -43,6 +43,17 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_among_many_texts_of_one_template(spark):
+    # Made-up texts: 170 words of a template and 30 own ones; 40 have a copy that shares 4 of these.
+    template = [f"t{k}" for k in range(170)]
+    text = lambda i, tail: " ".join(template + [f"w{i}x{k}" for k in range(4)] + [
+        f"{tail}{i}x{k}" for k in range(26)])
+    rows = [(i, text(i, "a")) for i in range(600)] + [(1000 + i, text(i, "b")) for i in range(40)]
+    found = near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), region=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+
+
 def test_shards_are_even_and_few_rows_move(spark, odd_docs, no_docs):
     docs = spark.range(4000).selectExpr("id doc_id", "'made up' text")
     for slack in (0.0, 0.25):
