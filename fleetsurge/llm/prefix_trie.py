@@ -23,6 +23,7 @@ from ..session import new_work_dir
 # Counters of the sketch: four for each prefix, so that five of six tails are
 # proven. Beyond the limit (32 MB for each worker) fewer are, and more are grouped.
 _ROWS, _MOST_COUNTERS, _PARTS = 4, 2 ** 25, 64
+_COMMON = 1000
 _BLOCK_BITS = 12  # ids of a block differ in these bits only
 
 _NODE = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
@@ -62,7 +63,7 @@ def prefix_trie(turns: DataFrame, convs: DataFrame | None = None, id_col: str =
                   saved_tokens=F.lit(0), ends_sha256=own_end)
     deep = _nodes(tails, F.col("conv"), F.col("conv"), **single)
 
-    _placed(screened).write.parquet(f"{work}/placed")
+    _placed(screened, f"{work}/owners").write.parquet(f"{work}/placed")
     placed = spark.read.parquet(f"{work}/placed")
     first = _nodes(placed.where("place = 'first'"), F.col("conv"), F.col("parent"), **single)
     shared = placed.where("place = 'shared'").groupBy(F.col("owner").alias("conv"), "depth").agg(
@@ -189,17 +190,25 @@ def _sketch(prefixes: DataFrame, counters: int) -> bytes:
     return zlib.compress(counts.tobytes(), 1)
 
 
-def _placed(screened: DataFrame) -> DataFrame:
+def _placed(screened: DataFrame, target: str) -> DataFrame:
     """Each prefix that is not in a tail with its node and what its conversation adds there.
 
     The owner of a node is its smallest member. Along a conversation, nodes of
     others come first and its own follow. So a subtree's sums can be taken over
     members instead of nodes: each adds its own leaf and child, and saves the
-    texts from the node on that belong to nodes of others.
+    texts from the node on that belong to nodes of others. A table of the owners
+    is written to ``target``.
     """
+    node = ["x", "y", "depth"]
     maybe = screened.where("place = 'shared'").drop("before")
-    owners = maybe.groupBy("x", "y", "depth").agg(F.min("conv").alias("owner"), F.max("more").alias("inner"))
-    rows = maybe.join(owners, ["x", "y", "depth"]).unionByName(
+    maybe.groupBy(node).agg(F.min("conv").alias("owner"), F.max("more").alias("inner"),
+                            F.count("*").alias("n")).write.parquet(target)
+    # At most _COMMON nodes have such a share of all rows; they go to every task.
+    is_common = F.col("n") * _COMMON > maybe.count()
+    owners = maybe.sparkSession.read.parquet(target)
+    common = F.broadcast(owners.where(is_common).drop("n"))
+    rows = maybe.join(common, node).unionByName(
+        maybe.join(common, node, "left_anti").join(owners.where(~is_common).drop("n"), node)).unionByName(
         screened.where("place = 'first'").drop("before").withColumns(
             {"owner": F.col("conv"), "inner": F.col("more")}))
     down = Window.partitionBy("conv").orderBy("depth")
