@@ -10,8 +10,11 @@ Every set of neighbours is then compared on the full shingle sets.
 
 Where many documents meet, asking for more places can part a linked pair. The
 documents of such regions are therefore also joined on their rarest shingles,
-of which a linked pair shares one for certain; only pairs that are not in one
-group yet are compared.
+of which a linked pair shares one for certain. First one document of each group
+is held against those of other groups, round by round, which joins nearly all
+that belongs together with few comparisons. Then only pairs that are still in
+different groups are compared, and of these only such as a short bitmap of both
+sets does not rule out.
 
 Equal shingle sets count once, so exact copies, however many, cost nothing
 after the first aggregation. Sets travel only for documents that have
@@ -36,6 +39,7 @@ _PLACES = 48          # length of a signature
 _ORDERS = 16          # sorted orders of it; 3 places each let 0.9998 of links at 0.75 meet
 _DEPTHS = range(3, 13)
 _RARITY_SLOTS = 2 ** 20  # counters that shingles are ordered by
+_WORDS = 8            # of 64 bits, in the bitmap of a set
 _MEMBER_BITS = 2 ** 26  # size of the broadcast table of documents with neighbours: 8 MiB
 
 
@@ -71,16 +75,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = sets.where("n_shingles >= 3 and id is not null")
     neighbours, crowded = _neighbourhoods(candidates, region)
     neighbours.write.parquet(f"{work}/neighbours")
-    links = _links(texts, spark.read.parquet(f"{work}/neighbours"), percent)
+    neighbours = spark.read.parquet(f"{work}/neighbours")
+    links = _links(_shingles_of(texts, neighbours), neighbours, percent)
     if crowded is not None:
-        links.write.parquet(f"{work}/links")
-        links = spark.read.parquet(f"{work}/links")
         crowded.write.parquet(f"{work}/crowded")
-        _prefixes(texts, spark.read.parquet(f"{work}/crowded"), percent) \
-            .write.parquet(f"{work}/prefixes")
-        _parted_pairs(spark.read.parquet(f"{work}/prefixes"), connected_components(links), percent) \
-            .write.parquet(f"{work}/pairs")
-        links = links.unionByName(_links(texts, spark.read.parquet(f"{work}/pairs"), percent))
+        crowded = spark.read.parquet(f"{work}/crowded")
+        _shingles_of(texts, crowded).join(crowded, "id", "left_semi").write.parquet(f"{work}/shingles")
+        links = _crowd_links(spark.read.parquet(f"{work}/shingles"), links, percent, region, work)
     groups = connected_components(links)
 
     named = (sets.select("set_a", "set_b", F.col("id").alias("node"))
@@ -92,49 +93,92 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def _links(texts: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
+def _shingles_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the wanted ids, and of a few others by chance."""
+    members = texts.sparkSession.sparkContext.broadcast(_member_bits(wanted))
+    met = texts.withColumn("slot", _slot("id")).mapInArrow(
+        _with_neighbours(members), _schema(texts, "id {}, text string"))
+    return map_texts(met, lambda: _shingles, "shingles binary")
+
+
+def _links(shingles: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
     """Links among the documents of each region, found on their full shingle sets."""
-    shingles = map_texts(_texts_of(texts, neighbours), lambda: _shingles, "shingles binary")
     return (neighbours.join(shingles, "id")
             .repartition("region").sortWithinPartitions("region", "id")
             .select("region", "id", "shingles")
-            .mapInArrow(_linker(percent), _schema(texts, "a {0}, b {0}")))
-
-
-def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts of the wanted ids, and a few others by chance."""
-    members = texts.sparkSession.sparkContext.broadcast(_member_bits(wanted))
-    return texts.withColumn("slot", _slot("id")).mapInArrow(
-        _with_neighbours(members), _schema(texts, "id {}, text string"))
+            .mapInArrow(_linker(percent), _schema(shingles, "a {0}, b {0}")))
+
+
+def _crowd_links(shingles: DataFrame, links: DataFrame, percent: int, region: int,
+                 work: str) -> DataFrame:
+    """Add to ``links`` what still joins documents of crowded regions."""
+    read = shingles.sparkSession.read.parquet
+    _prefixes(shingles, percent).write.parquet(f"{work}/prefixes")
+    prefixes, number = read(f"{work}/prefixes"), 0
+    while True:
+        links.write.parquet(f"{work}/links/{number}")
+        all_links = read(*(f"{work}/links/{k}" for k in range(number + 1)))
+        groups = connected_components(all_links)
+        if number and read(f"{work}/links/{number}").isEmpty():
+            break
+        links = _links(shingles, _spokesmen(prefixes, groups, region), percent)
+        number += 1
+    _parted_pairs(prefixes, groups, percent).write.parquet(f"{work}/pairs")
+    return all_links.unionByName(_links(shingles, read(f"{work}/pairs"), percent))
 
 
-def _prefixes(texts: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
-    """Each crowded document's rarest shingles, as many as a linked pair can't avoid.
+def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
+    """Each document's rarest shingles, as many as a linked pair can't avoid.
 
     Sets of the sizes m <= n that are linked share at least 2p / (1 + p) * m and
     p * n shingles. So the first one they share, in any one order of all
     shingles, is among the first ``own`` of the smaller set and in the
     ``prefix`` of the larger. Rare ones come first, as few documents meet there.
+    ``bits`` tells of each of 512 places whether an odd number of shingles falls
+    on it: where two sets differ in more places than linked ones may differ in
+    shingles, they are not linked.
     """
-    met = _texts_of(texts, crowded)
-    counts = count_keys(met, lambda: _slot_counts).toArrow()
+    sets = shingles.withColumnRenamed("shingles", "text")
+    counts = count_keys(sets, lambda: _slot_counts).toArrow()
     table = np.zeros(_RARITY_SLOTS, np.int64)
     table[counts["key"].to_numpy()] = counts["n"].to_numpy()
-    rarity = texts.sparkSession.sparkContext.broadcast(table)
+    rarity = shingles.sparkSession.sparkContext.broadcast(table)
 
     def rarest(found: list) -> dict:
-        out = {"size": [], "own": [], "prefix": []}
-        for text in found:
-            shingles = shingle_set(word_hashes(text))
+        out = {"size": [], "own": [], "prefix": [], "bits": []}
+        for data in found:
+            shingles = np.frombuffer(data, np.uint64)
             n = len(shingles)
             order = np.argsort(rarity.value[_rarity_slot(shingles)], kind="stable")
+            places = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * _WORDS),
+                                 minlength=64 * _WORDS)
             out["size"].append(n)
             out["own"].append(n + 1 + -2 * percent * n // (100 + percent))
             out["prefix"].append(shingles[order][:n + 1 + -percent * n // 100].view(np.int64))
+            out["bits"].append(np.packbits(places & 1).view(np.int64))
         return out
 
-    return map_texts(met, lambda: rarest, "size long, own long, prefix array<long>").join(
-        crowded, "id", "left_semi")
+    return map_texts(sets, lambda: rarest,
+                     "size long, own long, prefix array<long>, bits array<long>")
+
+
+def _spokesmen(prefixes: DataFrame, groups: DataFrame, region: int) -> DataFrame:
+    """Rows (``region``, ``id``): one document of each group beside those of other groups.
+
+    A group speaks up where most groups meet: at the shingle that most of them have.
+    """
+    entries = _grouped(prefixes, groups).selectExpr("id", "component", "explode(prefix) shingle").groupBy(
+        "shingle", "component").agg(F.min("id").alias("id"))
+    met = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    chosen = entries.join(met, "shingle").groupBy("component").agg(
+        F.max(F.struct("n", "shingle", "id")).alias("at"))
+    return chosen.selectExpr(
+        f"xxhash64(at.shingle, pmod(xxhash64(component), ceil(at.n / {region}))) region", "at.id")
+
+
+def _grouped(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    return prefixes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
 
 
 def _rarity_slot(shingles: np.ndarray) -> np.ndarray:
@@ -142,7 +186,7 @@ def _rarity_slot(shingles: np.ndarray) -> np.ndarray:
 
 
 def _slot_counts(texts: list) -> tuple:
-    return np.unique(np.concatenate([_rarity_slot(shingle_set(word_hashes(text))) for text in texts]),
+    return np.unique(_rarity_slot(np.frombuffer(b"".join(texts), np.uint64)),
                      return_counts=True)
 
 
@@ -153,10 +197,10 @@ def _parted_pairs(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataF
     pair to compare has a document outside that group, so only those look for
     partners.
     """
-    entries = (prefixes.join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("component", F.coalesce("component", "id"))
-               .selectExpr("id", "size", "own", "component", "posexplode(prefix) as (at, shingle)")
-               .selectExpr("shingle", "id", "size", "component", "at < own as first"))
+    entries = (_grouped(prefixes, groups)
+               .selectExpr("id", "size", "own", "bits", "component", "posexplode(prefix) as (at, shingle)")
+               .selectExpr("shingle", "id", "size", "bits", "component", "at < own as first"))
+    differ = " + ".join(f"bit_count(x.bits[{k}] ^ y.bits[{k}])" for k in range(_WORDS))
     largest = (entries.groupBy("shingle", "component").count().groupBy("shingle")
                .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
                .where("groups > 1").selectExpr("shingle", "most.component as main"))
@@ -164,7 +208,8 @@ def _parted_pairs(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataF
     pairs = outside.alias("x").join(entries.alias("y"), "shingle").where(
         "x.component != y.component and (y.component = x.main or x.id < y.id) and "
         "if(x.size < y.size or x.size = y.size and x.id < y.id, x.first, y.first) and "
-        f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)").selectExpr(
+        f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) and "
+        f"{100 + percent} * ({differ}) <= {100 - percent} * (x.size + y.size)").selectExpr(
             "least(x.id, y.id) a", "greatest(x.id, y.id) b").distinct()
     return pairs.selectExpr("xxhash64(a, b) region", "explode(array(a, b)) id")
 
