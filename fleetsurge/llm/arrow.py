@@ -6,6 +6,7 @@ untouched, so ids of any type keep their exact values, nulls included.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,6 +29,33 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
 
 
+_KEPT: dict = {}
+_ASKED: set = set()
+
+
+def keep(key, build: Callable[[], object]):
+    """An object that a Python worker keeps from task to task.
+
+    It goes as soon as the worker gets other work on texts, as workers live on
+    and their memory would be missing there.
+    """
+    _ASKED.add(key)
+    if key not in _KEPT:
+        _KEPT[key] = build()
+    return _KEPT[key]
+
+
+def _prepare(make: Callable[[], Callable]) -> Callable:
+    _ASKED.clear()
+    function = make()
+    if old := _KEPT.keys() - _ASKED:
+        for key in old:
+            del _KEPT[key]
+        # Freed memory stays with the process unless the C library is told, where it can be.
+        getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
+    return function
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields: str) -> DataFrame:
     """Replace the column ``text`` by columns that a Python function computes from it.
 
@@ -41,7 +69,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields:
     types = {f.name: f.type for f in to_arrow_schema(added)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = make()
+        compute = _prepare(make)
         for batch in batches:
             at = batch.schema.get_field_index("text")
             rest = [i for i in range(batch.num_columns) if i != at]
@@ -65,7 +93,7 @@ def count_keys(texts: DataFrame, make: Callable[[], Callable[[list], tuple]]) ->
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = make()
+        count = _prepare(make)
         for batch in batches:
             for _, block in _blocks(batch.column(0)):
                 keys, n = count(block)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +21,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ..session import new_work_dir, ship_package
 from ..sources.tables import read_table
-from .arrow import keyed_texts, map_texts
+from .arrow import keep, keyed_texts, map_texts
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
@@ -76,7 +75,8 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, length: int = 2048,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def make():
-        encoder = word_encoder(shared.value)
+        # Workers keep what the encoder learned from task to task.
+        encoder = keep(shared.value, lambda: WordEncoder(shared.value))
         return lambda texts: {"ids": [encoder.encode(text or "") for text in texts]}
 
     coded = map_texts(keyed_texts(docs, id_col, text_col), make, "ids binary")
@@ -88,12 +88,6 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, length: int = 2048,
                         f"substring(all_ids, piece * {4 * length} + 1, {4 * length}) ids"))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer: bytes) -> WordEncoder:
-    """One encoder per Python worker, which keeps what it learned from task to task."""
-    return WordEncoder(tokenizer)
-
-
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
