@@ -18,11 +18,11 @@ _KEY = "_row_key"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the models know; ``lang`` of the table teaches them."""
-    rows = _keyed(spark, docs)
-    models = language.train(rows, language.read_pieces(), id_col=_KEY)
-    found = language.identify(rows, models, id_col=_KEY).where(
-        (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
-    return _only(rows, found)
+    models = language.train(docs, language.read_pieces())
+    # The whole row travels as its own id, so that nothing has to be joined.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)
+    return language.identify(rows, models, id_col="row").where(known).select("doc_id.*")
 
 
 def keep_usual_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
