@@ -10,15 +10,16 @@ surges, since the crowd will spread the scooters out after the event.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.timefns import utc_text
 from ..session import ship_package
+from ..sources.run_table import RunTable
 
 DISPATCH = "dispatch_battery_crew"
 MONITOR = "monitor"
@@ -83,67 +84,76 @@ def idempotency_key(zone: Column, when: Column) -> Column:
     return F.concat(zone, F.lit("|"), utc_text(when))
 
 
-_DELIVERY = T.StructType([
-    T.StructField("idempotency_key", T.StringType()),
-    T.StructField("zone", T.StringType()),
-    T.StructField("window_time", T.TimestampType()),
-    T.StructField("payload", T.StringType()),
-    T.StructField("api_response", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
+DELIVERY = ("idempotency_key string, zone string, window_time timestamp, payload string, "
+            "api_response string, error string")
+UNKNOWN = "no reply recorded; the request may have been sent"
 
 
 def _sending(sender_factory: Callable[[], object]):
     def send(batches):
-        sender = sender_factory()
+        # A repeated task can't know which requests its first attempt sent.
+        context = TaskContext.get()
+        repeated = context is not None and context.attemptNumber() > 0
+        sender = None
         for pdf in batches:
+            sender = sender or (None if repeated else sender_factory())
             replies, errors = [], []
             for key, payload in zip(pdf["idempotency_key"], pdf["payload"]):
-                try:
-                    replies.append(str(sender.send(key, payload)))
-                    errors.append(None)
-                except Exception as exc:
-                    replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"idempotency_key": pdf["idempotency_key"], "zone": pdf["zone"],
-                                "window_time": pdf["window_time"], "payload": pdf["payload"],
-                                "api_response": replies, "error": errors})
+                reply, error = None, UNKNOWN
+                if not repeated:
+                    try:
+                        reply, error = str(sender.send(key, payload)), None
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                replies.append(reply)
+                errors.append(error)
+            yield pdf.assign(api_response=replies, error=errors)
     return send
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _outbox(spark: SparkSession, outbox: str) -> tuple[RunTable, RunTable]:
+    return RunTable(spark, outbox + "/requests", DELIVERY), RunTable(spark, outbox + "/replies", DELIVERY)
+
+
+def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
+    """One row per request ever claimed, with its reply or error."""
+    requests, replies = (table.read() for table in _outbox(spark, outbox))
+    answers = replies.select("idempotency_key", F.struct("api_response", "error").alias("_said"))
+    said = F.coalesce("_said", F.struct("api_response", "error"))
+    return requests.join(answers, "idempotency_key", "left").select(
+        "idempotency_key", "zone", "window_time", "payload", said["api_response"].alias("api_response"),
+        said["error"].alias("error"))
 
 
 def deliver(payloads: DataFrame, outbox: str, sender_factory: Callable[[], object] | None = None,
             time: str = "window_time") -> DataFrame:
-    """Deliver each request at most once per idempotency key and record it in ``outbox``.
-
-    Keys already in the outbox are skipped (an anti-join), so reruns and
-    restarts add nothing twice; the append itself is a committed Spark write,
-    so task retries add no rows. Without a sender, the outbox is the queue and
-    every request is recorded as queued. With a sender (built once per task),
-    its reply is stored, or NULL with the error when the call fails.
+    """Deliver each request at most once per idempotency key, over all runs with this ``outbox``.
+
+    A run first claims the keys that no earlier run has, in one step that is
+    complete or did not happen, and only then sends. So neither a rerun nor a
+    run that broke off midway nor a repeated task sends a request again; where
+    it is not known whether one went out, the outbox says so in ``error``.
+    Without a sender the outbox itself is the queue, and claimed requests are
+    queued. With one (built once per task), its reply is recorded, or NULL with
+    the error when the call fails.
     """
     spark = payloads.sparkSession
     ship_package(spark)
+    response, error = (QUEUED, None) if sender_factory is None else (None, UNKNOWN)
     requests = (payloads
                 .select(idempotency_key(F.col("zone"), F.col(time)).alias("idempotency_key"),
                         "zone", F.col(time).alias("window_time"),
-                        F.col("dispatch_json").alias("payload"))
+                        F.col("dispatch_json").alias("payload"),
+                        F.lit(response).cast("string").alias("api_response"),
+                        F.lit(error).cast("string").alias("error"))
                 .dropDuplicates(["idempotency_key"]))
-    if _exists(spark, outbox):
-        done = spark.read.parquet(outbox).select("idempotency_key")
-        requests = requests.join(done, "idempotency_key", "left_anti")
-    if sender_factory is None:
-        sent = requests.select("*", F.lit(QUEUED).alias("api_response"),
-                               F.lit(None).cast("string").alias("error"))
-    else:
-        sent = requests.mapInPandas(_sending(sender_factory), _DELIVERY)
-    sent.write.mode("append").parquet(outbox)
-    return spark.read.parquet(outbox)
+    claimed, replies = _outbox(spark, outbox)
+    run = uuid.uuid4().hex
+    claimed.add(run, lambda earlier: requests.join(
+        earlier.select("idempotency_key"), "idempotency_key", "left_anti"))
+    if sender_factory is not None:
+        replies.add(run, lambda _: claimed.read(run).mapInPandas(_sending(sender_factory), DELIVERY))
+    return read_outbox(spark, outbox)
 
 
 def ops_summary(policy_and_crews: DataFrame) -> Column:

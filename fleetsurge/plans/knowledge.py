@@ -4,6 +4,7 @@ times they state, embed them and rebuild the vector table."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ..operators.embed import DEFAULT_DIM, WRONG_DIMENSION, embed, has_letter_or
 from ..session import new_work_dir
 from ..sources.markdown import file_stem
 from ..sources.markdown import prepare_documents as prepare
+from ..sources.run_table import RunTable
 from ..sources.tables import read_table
 from .questions import with_search_text
 from .surges import zone_surges
@@ -69,12 +71,11 @@ def rebuild_index(docs: DataFrame, target: str, model_factory=None,
                   dim: int = DEFAULT_DIM) -> tuple[DataFrame, dict]:
     """Embed every prepared document, then replace the vector table at ``target``.
 
-    All embeddings are computed and written to a staging table first, while an
-    ``observe`` counts loaded and failed files and wrong dimensions; the target
-    is replaced only from the complete staging table, so a failure while
-    embedding leaves the old table intact. Failed files are skipped. A vector
-    of the wrong dimension means a misconfigured model and stops the rebuild,
-    as does a run where nothing could be embedded.
+    Each rebuild adds a version of its own, and readers see the last complete
+    one, so a failure at any step leaves the old version readable. Files that
+    fail, or whose vector has the wrong length, are left out and counted. If
+    none of them can be embedded, an old version stays. Returns the table and
+    the counts ``total``, ``loaded`` and ``failed``.
     """
     spark = docs.sparkSession
     staging = new_work_dir(spark, "vector_staging")
@@ -85,19 +86,21 @@ def rebuild_index(docs: DataFrame, target: str, model_factory=None,
         F.count_if(F.col("error").isNull()).alias("loaded"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),
         F.count_if(F.col("error").startswith(WRONG_DIMENSION)).alias("wrong_dimension"))
-    embedded.select("document_id", "chunk", "embedding", "error").write.mode(
-        "overwrite").parquet(staging)
+    embedded.select("document_id", "chunk", "embedding", "error").write.parquet(staging)
     stats = counts.get
     log.info("vector index rebuild: %s", stats)
-    if stats["wrong_dimension"]:
-        raise ValueError(f"{stats['wrong_dimension']} embeddings are not {dim} long; "
-                         "the vector table was left unchanged")
-    if stats["total"] and not stats["loaded"]:
-        raise ValueError("no document could be embedded; the vector table was left unchanged")
-    loaded = spark.read.parquet(staging).where(F.col("error").isNull()).select(
-        "document_id", "chunk", "embedding")
-    loaded.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target), stats
+    versions = vector_table(spark, target)
+    if stats["loaded"] or not versions.runs():
+        loaded = spark.read.parquet(staging).where(F.col("error").isNull())
+        versions.add(uuid.uuid4().hex, lambda _: loaded.select("document_id", "chunk", "embedding"))
+    else:
+        log.error("no document could be embedded; the vector table keeps its last version")
+    return versions.read_latest(), stats
+
+
+def vector_table(spark: SparkSession, target: str) -> RunTable:
+    """The versions of the vector table at ``target``; ``read_latest`` gives the current one."""
+    return RunTable(spark, target, "document_id string, chunk string, embedding array<float>")
 
 
 def rebuild_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:

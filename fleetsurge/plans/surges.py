@@ -8,16 +8,17 @@ one ordered window per zone for the detector -> filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefns import utc_date, utc_instant
 from ..operators.anomaly import (detect_anomalies, flatten_result, season_phase,
                                  select_surges)
-from ..operators.windows import closed_windows, fill_gaps, window_metrics
+from ..operators.windows import closed_windows, fill_gaps, integer_mean, window_metrics
 from ..schemas import SURGE_COLUMNS, WINDOWED_COLUMNS
 from ..session import new_work_dir
 from ..sources.events import valid_events
+from ..sources.run_table import RunTable
 from ..sources.sinks import materialize
 from ..sources.tables import read_table
 
@@ -39,11 +40,12 @@ def dropoff_windows(events: DataFrame, size: str = "5 minutes") -> DataFrame:
 
 
 def surges_from_windows(windows: DataFrame, min_training: int = 286, max_training: int = 7000,
-                        confidence: float = 99.9) -> DataFrame:
-    scored = detect_anomalies(windows, value="dropoff_count", time="window_time", keys=["zone"],
+                        confidence: float = 99.9, keys=("zone",), where: Column | None = None) -> DataFrame:
+    scored = detect_anomalies(windows, value="dropoff_count", time="window_time", keys=list(keys),
                               confidence=confidence, min_training=min_training,
                               max_training=max_training)
-    return select_surges(scored).select(*SURGE_COLUMNS)
+    found = select_surges(scored if where is None else scored.where(where))
+    return found.select(*[k for k in keys if k not in SURGE_COLUMNS], *SURGE_COLUMNS)
 
 
 def scores_from_windows(windows: DataFrame, keys=("zone",), min_training: int = 286,
@@ -103,6 +105,88 @@ def zone_surge_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(zone_surges(spark, data_dir), target, mode="append")
 
 
+def arrivals_by_day(events: DataFrame) -> DataFrame:
+    """What each day's arrivals add to every zone and 5-minute dropoff window.
+
+    Summed up to a day, the columns give the counts over all events that had
+    arrived by then. A vehicle is counted on the day that first brought one of
+    its dropoffs in the window.
+    """
+    window = F.window("event_ts", "5 minutes")
+    per_vehicle = (events.where(F.col("event_type") == DROPOFF)
+                   .groupBy("zone", window.alias("w"), "vehicle_id",
+                            utc_date(F.col("published_at")).alias("day"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("battery_level").cast("long")).alias("b")))
+    first = F.row_number().over(Window.partitionBy("zone", "w", "vehicle_id").orderBy("day")) == 1
+    return per_vehicle.withColumn("first", first).groupBy("zone", "w", "day").agg(
+        F.sum("n").alias("dropoffs"), F.sum("b").alias("battery"), F.count_if("first").alias("vehicles"))
+
+
+def surges_by_run(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
+    """The surges that each run adds: those in windows that closed since the run before.
+
+    ``runs`` has a row for each ``run_date`` with the times (microseconds)
+    between which windows closed. A window closed earlier stays as it was judged;
+    late events only count in the history of later windows.
+    """
+    windows = (arrivals.join(F.broadcast(runs), F.col("day") <= F.col("run_date"))
+               .groupBy("run_date", "closed_after", "closed_until", "zone", "w")
+               .agg(*[F.sum(c).alias(c) for c in ("dropoffs", "battery", "vehicles")])
+               .select("run_date", "closed_after", "closed_until", "zone",
+                       F.unix_micros("w.end").alias("end"), F.window_time("w").alias("window_time"),
+                       F.col("dropoffs").alias("dropoff_count"),
+                       integer_mean(F.col("battery"), F.col("dropoffs")).alias("avg_battery_level"),
+                       F.col("vehicles").alias("unique_vehicles")))
+    closed = (F.col("end") > F.col("closed_after")) & (F.col("end") <= F.col("closed_until"))
+    return surges_from_windows(windows, keys=["run_date", "zone"], where=closed).select(
+        *SURGE_COLUMNS, "run_date")
+
+
+# Days of a backlog that go through the detector together.
+_DAYS_AT_ONCE = 20
+DAILY_SURGES = ("zone string, window_time timestamp, dropoff_count bigint, avg_battery_level int, "
+                "unique_vehicles bigint, expected_dropoffs bigint, upper_bound double, "
+                "lower_bound double, is_surge boolean, run_date date")
+
+
+def append_daily_surges(events: DataFrame, target: str) -> DataFrame:
+    """Bring the surge table at ``target`` up to date: one run for each day of arrivals it lacks.
+
+    ``events`` are all ride events, valid or not. The table is created if it
+    does not exist; rows that it has never change.
+    """
+    spark = events.sparkSession
+    valid = valid_events(events)
+    arrivals = materialize(arrivals_by_day(valid), new_work_dir(spark, "arrivals"))
+    reached = valid.groupBy(utc_date(F.col("published_at")).alias("day")).agg(
+        F.max(F.unix_micros("event_ts")).alias("latest"))
+    days = events.select(utc_date(F.col("published_at")).alias("day")).distinct().join(
+        reached, "day", "left").orderBy("day").collect()  # one row per day
+    table = RunTable(spark, target, DAILY_SURGES)
+    done, missing, before = set(table.runs()), [], -2 ** 62
+    for day, latest in days:
+        until = before if latest is None else max(before, latest - 5_000_000)
+        if day.isoformat() not in done:
+            missing.append((day, before, until))
+        before = until
+    for start in range(0, len(missing), _DAYS_AT_ONCE):
+        some = missing[start:start + _DAYS_AT_ONCE]
+        runs = spark.createDataFrame(some, "run_date date, closed_after long, closed_until long")
+        found = materialize(surges_by_run(arrivals, runs), new_work_dir(spark, "daily_surges"))
+        for day, *_ in some:
+            table.add(day.isoformat(), lambda _: found.where(F.col("run_date") == F.lit(day)))
+    return table.read()
+
+
+def daily_surge_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The lasting surge table after a run for every day of arrivals.
+
+    Name the ``target`` to go on with a table from run to run.
+    """
+    return append_daily_surges(read_table(spark, data_dir, "ride_events"),
+                               target or new_work_dir(spark, "daily_surges"))
+
+
 def capped_history_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surges against the last day (288 windows) of history, warm-up 100."""
     return surges_from_windows(windowed_dropoffs(spark, data_dir), min_training=100,

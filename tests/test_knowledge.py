@@ -120,17 +120,24 @@ def test_embeddings_laws(spark, data_root):
         assert np.array_equal(np.asarray(shuffled.loc[f, "embedding"]), np.asarray(v))
 
 
-def test_rebuild_keeps_old_table_on_failure(spark, data_root, tmp_path):
+def test_rebuild_keeps_old_version_on_failure(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
     docs = knowledge.prepared(spark, d)
     target = str(tmp_path / "index")
     table, stats = knowledge.rebuild_index(docs, target)
     assert table.count() == stats["loaded"] and stats["failed"] == stats["total"] - stats["loaded"]
 
+    class Half:  # made-up model: every other vector has the wrong length
+        def embed(self, texts):
+            return [np.ones(1024 if len(text) % 2 else 3, np.float32) for text in texts]
+
     class Broken:
         def embed(self, texts):
             return [np.zeros(3, np.float32) for _ in texts]
 
-    with pytest.raises(ValueError):
-        knowledge.rebuild_index(docs, target, model_factory=Broken)
-    assert spark.read.parquet(target).count() == stats["loaded"]
+    odd, counts = knowledge.rebuild_index(docs, target, model_factory=Half)
+    assert 0 < odd.count() == counts["loaded"] < stats["loaded"] and counts["wrong_dimension"] > 0
+    assert table.count() == stats["loaded"]  # who still reads the version before can go on
+    same, counts = knowledge.rebuild_index(docs, target, model_factory=Broken)
+    assert counts["loaded"] == 0 and same.count() == odd.count()
+    assert knowledge.vector_table(spark, target).read_latest().count() == odd.count()

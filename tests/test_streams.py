@@ -3,6 +3,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from fleetsurge.operators.actions import read_outbox
 from fleetsurge.plans import ingest, search_jobs, streams, surges
 from fleetsurge.schemas import EVENT_FIELDS
 from fleetsurge.sources.tables import read_table
@@ -148,7 +149,7 @@ def test_action_stream_restart_delivers_once(spark, sf001):
     actions = spark.read.parquet(run.path("actions")).drop("batch_id")
     assert actions.count() == found.count()
     assert same(actions.select("zone", "window_time"), found.select("zone", "window_time"))
-    outbox = spark.read.parquet(run.path("outbox"))
+    outbox = read_outbox(spark, run.path("outbox"))
     assert outbox.count() == outbox.select("idempotency_key").distinct().count() == found.count()
 
 
