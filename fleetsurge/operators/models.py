@@ -186,7 +186,7 @@ class PlaybookAgent:
 
     Step 1 asks the ``send_dispatch`` tool to queue the request built from the
     row (policy numbers and assigned crews are inputs); step 2 answers with the
-    three-section reply.
+    three-section reply. A surge that is only monitored gets a summary alone.
     """
 
     critical_below = 30
@@ -207,6 +207,8 @@ class PlaybookAgent:
         }
 
     def step(self, row: dict, history: list):
+        if row.get("action") == "monitor":
+            return ("final", f"Operations Summary:\nDropoff surge in {row.get('zone')}: monitoring only.")
         request = self._request(row)
         if not history:
             return ("tool", "send_dispatch",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.actions import DISPATCH, idempotency_key
+from ..operators.actions import idempotency_key
 from ..operators.embed import embed
 from ..operators.models import OutboxTool, PlaybookAgent, generate, run_agent
 from ..operators.retrieval import ExactSearcher, exact_search
@@ -20,7 +20,8 @@ from ..sources.markdown import strip
 from ..sources.sinks import materialize
 from ..sources.tables import read_table
 from .knowledge import prepared, rebuild_index
-from .operations import ACTION_COLUMNS, assignments_of, policy_of, sections_of
+from .operations import (ACTION_COLUMNS, assignments_of, native_actions, payloads_of, policy_of,
+                         sections_of)
 from .questions import with_question, with_search_text
 from .search_jobs import grounded_prompt, questions
 from .surges import zone_surge_detection
@@ -111,10 +112,10 @@ AGENT_FIELDS = ["zone", "window_time", "dropoff_count", "avg_battery_level", "un
 
 def agent_replies_for(enriched: DataFrame, crews: DataFrame, work: str,
                       agent_factory=PlaybookAgent, tool_factories=None) -> DataFrame:
-    """The agent's reply for each dispatched, explained surge (stored once)."""
+    """The agent's reply for each explained surge (stored once)."""
     inputs = agent_inputs(enriched, crews, work)
     tools = tool_factories or {"send_dispatch": OutboxTool}
-    replied = run_agent(inputs.where(F.col("action") == DISPATCH), agent_factory, AGENT_FIELDS,
+    replied = run_agent(inputs, agent_factory, AGENT_FIELDS,
                         tool_factories=tools)
     return materialize(replied, work + "/replies", mode="overwrite")
 
@@ -146,3 +147,14 @@ def plan_ops_actions(spark: SparkSession, data_dir: str) -> DataFrame:
                           "anomaly_reason").join(
         parsed.drop("reply_id"), ["zone", "window_time"])
     return materialize(rows.select(*ACTION_COLUMNS), work + "/actions", mode="append")
+
+
+def plan_ops_actions_native(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations action table by fixed rules, appended to the actions table.
+
+    The documents retrieved for a surge decide whether it is event-driven.
+    """
+    policy, slots, payloads = payloads_of(spark, data_dir, explain_surges(spark, data_dir))
+    work = new_work_dir(spark, "ops_actions")
+    actions = native_actions(policy, slots, payloads, work + "/outbox")
+    return materialize(actions, work + "/actions", mode="append")

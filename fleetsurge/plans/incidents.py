@@ -12,7 +12,7 @@ from ..operators.actions import dispatch_policy
 from ..sources.events import valid_events
 from ..sources.tables import read_table
 from .explain import explain_surges
-from .search_jobs import event_driven
+from .operations import policy_of
 from .surges import DROPOFF, zone_surge_detection
 
 CRITICAL_BATTERY = 30
@@ -103,10 +103,7 @@ def battery_swap_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_of(explained: DataFrame) -> DataFrame:
     """Dispatch where a retrieved document states an event at that time, or the battery is critical."""
-    chunks = F.array(*[F.struct(F.col(f"top_chunk_{i}").alias("chunk")) for i in (1, 2, 3)])
-    driven = explained.withColumn(
-        "event_driven", F.coalesce(event_driven(chunks, F.col("window_time")), F.lit(False)))
-    return dispatch_policy(driven, F.col("event_driven")).select(
+    return policy_of(explained).select(
         "zone", "window_time", "avg_battery_level", "top_chunk_1", "top_chunk_2", "top_chunk_3",
         "event_driven", "critical", "action", "estimated_swaps_needed", "move_tasks_suppressed")
 

@@ -19,6 +19,7 @@ from ..session import new_work_dir
 from ..sources.jsonl import parse_object
 from ..sources.sinks import materialize
 from ..sources.tables import read_table
+from .search_jobs import event_driven
 from .surges import zone_surge_detection
 
 POLICY_COLUMNS = ["zone", "window_time", "unique_vehicles", "avg_battery_level", "critical",
@@ -40,7 +41,17 @@ def current_crew_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_of(surges: DataFrame) -> DataFrame:
-    return dispatch_policy(surges)
+    """The response to each surge.
+
+    Where the surges carry the event documents retrieved for them, these decide
+    which are event-driven; without documents every surge counts as such.
+    """
+    if "top_chunk_1" not in surges.columns:
+        return dispatch_policy(surges)
+    chunks = F.array(*[F.struct(F.col(f"top_chunk_{i}").alias("chunk")) for i in (1, 2, 3)])
+    driven = surges.withColumn(
+        "event_driven", F.coalesce(event_driven(chunks, F.col("window_time")), F.lit(False)))
+    return dispatch_policy(driven, F.col("event_driven"))
 
 
 def dispatch_policy_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +87,9 @@ def crew_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone", "window_time", "crews_needed", "crews_assigned", "shortfall")
 
 
-def payloads_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    policy = policy_of(zone_surge_detection(spark, data_dir))
+def payloads_of(spark: SparkSession, data_dir: str,
+                surges: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    policy = policy_of(zone_surge_detection(spark, data_dir) if surges is None else surges)
     slots = assignments_of(policy, _crews(spark, data_dir))
     work = new_work_dir(spark, "assignments")
     slots = materialize(slots, work + "/slots", mode="overwrite")
@@ -118,14 +130,6 @@ def native_actions(policy: DataFrame, slots: DataFrame, payloads: DataFrame, out
     return rows.withColumn("ops_summary", ops_summary(rows)).select(*ACTION_COLUMNS)
 
 
-def plan_ops_actions_native(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operations action table without a model, appended to the actions table."""
-    policy, slots, payloads = payloads_of(spark, data_dir)
-    work = new_work_dir(spark, "ops_actions")
-    actions = native_actions(policy, slots, payloads, work + "/outbox")
-    return materialize(actions, work + "/actions", mode="append")
-
-
 def replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct agent replies (rows equal in ``reply_id`` are copies)."""
     return read_table(spark, data_dir, "agent_replies").dropDuplicates(["reply_id"])

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetsurge.operators.actions import deliver, dispatch_policy
-from fleetsurge.plans import operations
+from fleetsurge.operators.crews import assign_crews
+from fleetsurge.plans import explain, operations
 
 
 def test_policy_examples(spark):
@@ -105,14 +106,57 @@ def test_payloads_and_outbox(spark, sf001, tmp_path):
     assert out2.api_response.isna().all() and out2.error.notna().all()
 
 
-def test_native_actions(spark, sf001):
-    actions = operations.plan_ops_actions_native(spark, sf001).toPandas()
-    surges = operations.zone_surge_detection(spark, sf001).count()
-    assert len(actions) == surges
+def test_crews_found_block_by_block(spark):
+    """The first crews by id of each window, searched two at a time."""
+    crews = [(f"c{i:02d}", f"2026-01-0{1 + i % 3} 10:00:00", i % 4 != 0) for i in range(23)]
+    crews += [("c01", "2026-01-02 00:00:00", False), ("c01", "2026-01-04 00:00:00", True), ("c99", None, True)]
+    log = spark.createDataFrame(crews, "crew_id string, at string, available boolean").selectExpr(
+        "crew_id", "cast(at as timestamp) updated_at", "available", "'z' home_zone", "20 swaps_per_shift")
+    surges = spark.createDataFrame(
+        [("a", "2026-01-02 12:00:00", 20, 45), ("b", "2026-01-02 12:00:00", 10, 41), ("c", "2026-01-05 00:00:00", 5, 900),
+         ("d", "2026-01-05 00:00:00", 6, 20), ("e", "2025-12-01 00:00:00", 6, 20), ("f", "2026-01-05 00:05:00", 6, 0)],
+        "zone string, at string, avg_battery_level int, estimated_swaps_needed long").selectExpr(
+        "zone", "cast(at as timestamp) window_time", "avg_battery_level", "estimated_swaps_needed",
+        "'dispatch_battery_crew' action")
+    want = python_assign(surges.toPandas(), log.toPandas())
+    assert len(want) > 20
+    for block in (2, 256):
+        slots = assign_crews(surges, log, block=block).toPandas()
+        got = slots[slots.crew_id.notna()]
+        assert sorted(zip(got.zone, got.window_time, got.crew_id)) == want
+        assert set(slots.zone) == set("abcdef")
+    assert {r.crew_id for r in assign_crews(surges, log.where("false")).collect()} == {None}
+
+
+def test_native_actions(spark, sf0001):
+    actions = explain.plan_ops_actions_native(spark, sf0001).toPandas()
+    assert len(actions) == operations.zone_surge_detection(spark, sf0001).count()
+
+
+def test_documents_decide_native_actions(spark, sf001, tmp_path):
+    """Surges are monitored unless a document covers them or the battery is critical."""
+    found = operations.zone_surge_detection(spark, sf001)
+    late = F.concat(F.lit("Open between 12:00 PM and 11:59 PM in "), "zone")
+    surges = found.withColumns({"top_chunk_1": F.when(F.crc32("zone") % 2 == 0, late),
+                                "top_chunk_2": F.lit("Starting at 8:00 AM"),
+                                "top_chunk_3": F.lit(None).cast("string")})
+    policy, slots, payloads = operations.payloads_of(spark, sf001, surges)
+    actions = operations.native_actions(policy, slots, payloads, str(tmp_path / "outbox")).toPandas()
+    assert len(actions) == found.count()
+    chunk = {(r.zone, r.window_time): r.top_chunk_1 for r in surges.toPandas().itertuples()}
+    kinds = set()
     for r in actions.itertuples():
+        driven = chunk[r.zone, r.window_time] is not None and r.window_time.hour >= 12
         lines = r.ops_summary.split("\n")
-        assert len(lines) == 3 and lines[0].startswith(f"Dropoff surge in {r.zone}: dispatching ")
-        assert r.api_response == '{"status": "queued"}'
+        kinds.add((driven, r.avg_battery_level < 30))
+        if driven or r.avg_battery_level < 30:
+            assert lines[0].startswith(f"Dropoff surge in {r.zone}: dispatching ") and len(lines) == 3
+            assert lines[1] == ("Move tasks suppressed." if driven else "Move tasks allowed.")
+            assert r.api_response == '{"status": "queued"}'
+        else:
+            assert lines == [f"Dropoff surge in {r.zone}: monitoring only."]
+            assert r.api_response is None and r.dispatch_json is None
+    assert len(kinds) > 1
 
 
 LABELS = ["Operations Summary:", "Dispatch JSON:", "API Response:"]
