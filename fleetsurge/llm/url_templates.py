@@ -3,7 +3,8 @@
 The paths of a host form a tree. Segments that vary from page to page become
 wildcards, and branches that look alike are merged, so that few templates with
 many URLs remain. URLs that a rule decides label the templates; a template with
-mostly blocked ones is rejected as a whole.
+mostly blocked ones is rejected as a whole. Where a host has few labelled URLs,
+its paths are judged by what the rules say about the same paths on other hosts.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ _LEVELS = 4      # depth of the tree; what lies deeper belongs to its branch
 _VARIED = 20     # children under a node from which on its rare ones are a wildcard
 _RARE = 3
 _PRIOR = (0.1, 2)  # expected share of blocked URLs, and its weight in URLs
+_COMMON = 1000   # paths on more than one of so many of all hosts' paths go to every task
 
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +37,11 @@ def judge(pages: DataFrame, rules=RULES, reject: float = 0.5, id_col: str = "pag
     A rule holds for its host and all subdomains if the path starts with the
     rule's; the longest one wins. Other URLs are blocked if the smoothed share
     of blocked ones among the labelled URLs of their template exceeds
-    ``reject``. A null URL, or one without ``://``, has an empty host and path
-    and forms a template with its like.
+    ``reject``; a share equal to it is allowed. The share leans on that of the
+    same paths over all hosts, and this in turn on a fixed expectation. A null
+    URL, or one without ``://``, has an empty host and path and forms a template
+    with its like. Repeated rows are judged, and counted, one by one. Other
+    columns of ``pages``, whatever their names, play no part.
     """
     rows = pages.select(pages[id_col].alias("page_id"), F.coalesce(pages[url_col], F.lit("")).alias("url"))
     parts = rows.selectExpr("page_id", r"regexp_extract(url, '(?s)^.*?://([^/?#]*)([^?#]*)', 1) host",
@@ -50,14 +55,12 @@ def judge(pages: DataFrame, rules=RULES, reject: float = 0.5, id_col: str = "pag
     table = new_work_dir(pages.sparkSession, "url_templates")
     judged.groupBy(*at).agg(F.count("*").alias("n"), F.count("ruled").alias("labelled"),
                             F.count_if(F.col("ruled") == "block").alias("blocked")).write.parquet(table)
-    tree = pages.sparkSession.read.parquet(table).withColumn("template", F.lit(""))
+    tree = _over_hosts(pages.sparkSession.read.parquet(table)).withColumn("template", F.lit(""))
     for depth in range(_LEVELS):
         # The tree is read several times in each step.
         tree = _wildcards(tree, depth).checkpoint()
         tree = _merge_alike(tree, depth).checkpoint()
-    share, weight = _PRIOR
-    templates = tree.groupBy("host", "template").agg(
-        ((F.sum("blocked") + share * weight) / (F.sum("labelled") + weight)).alias("blocked_share"))
+    templates = tree.groupBy("host", "template").agg(_blocked_share().alias("blocked_share"))
     named = tree.select(*at, "template").join(templates, ["host", "template"])
     return judged.join(named, at).selectExpr(
         "page_id", "host", "path", "rule", "template", "blocked_share",
@@ -73,6 +76,30 @@ def _rule(rules, part: int) -> Column:
     return found
 
 
+def _over_hosts(tree: DataFrame) -> DataFrame:
+    """Add ``expected``: the smoothed share of blocked URLs among the labelled ones with this path.
+
+    Very common paths are few and go to every task, so that no join gathers them.
+    """
+    path = [f"s{d}" for d in range(_LEVELS)]
+    share, weight = _PRIOR
+    smoothed = (F.sum("blocked") + share * weight) / (F.sum("labelled") + weight)
+    # Steps of 1/1024 add up exactly in any order.
+    paths = tree.groupBy(*path).agg(F.count("*").alias("hosts"),
+                                    (F.round(1024 * smoothed) / 1024).alias("expected")).checkpoint()
+    common = F.col("hosts") * _COMMON > tree.count()
+    near = tree.join(F.broadcast(paths.where(common).drop("hosts")), path, "left")
+    rest = near.where("expected is null").drop("expected").join(paths.where(~common).drop("hosts"), path)
+    return near.where("expected is not null").unionByName(rest)
+
+
+def _blocked_share() -> Column:
+    """The share of blocked URLs among the labelled ones of a group, smoothed by the expected one."""
+    weight = _PRIOR[1]
+    expected = F.sum(F.col("expected") * F.col("n")) / F.sum("n")
+    return (F.sum("blocked") + expected * weight) / (F.sum("labelled") + weight)
+
+
 def _wildcards(tree: DataFrame, depth: int) -> DataFrame:
     """Turn the rare segments below a node with very many different ones into ``*``."""
     node, name = ["host", "template"], f"s{depth}"
@@ -85,11 +112,11 @@ def _wildcards(tree: DataFrame, depth: int) -> DataFrame:
 
 
 def _merge_alike(tree: DataFrame, depth: int) -> DataFrame:
-    """Merge branches of a node with a like mix of next segments and of labels.
+    """Merge branches of a node with a like mix of next segments and a like blocked share.
 
-    Each branch is described by the shares of its URLs that end, go on with a
-    number, are labelled and are blocked; branches with the same description, in
-    steps of a quarter, become one. It is named after the first of them.
+    Each branch is described by the shares of its URLs that end and that go on
+    with a number, and by its blocked share; branches with the same description,
+    in steps of a quarter, become one. It is named after the first of them.
     """
     branch = ["host", "template", "step"]
     following = F.col(f"s{depth + 1}") if depth + 1 < _LEVELS else F.lit("")
@@ -97,7 +124,7 @@ def _merge_alike(tree: DataFrame, depth: int) -> DataFrame:
     looks = tree.groupBy(*branch).agg(F.array(
         share(F.when(following == "", F.col("n")).otherwise(0)),
         share(F.when(following == "#", F.col("n")).otherwise(0)),
-        share("labelled"), share("blocked")).alias("look"))
+        F.round(4 * _blocked_share())).alias("look"))
     named = looks.groupBy("host", "template", F.expr("if(step in ('', '#', '*'), step, '')").alias("sort"),
                           "look").agg(F.min("step").alias("name"))
     merged = (looks.withColumn("sort", F.expr("if(step in ('', '#', '*'), step, '')"))
