@@ -237,3 +237,61 @@ SELECT zone, CAST(window_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS su
        CAST(sum(dropoff_count - expected_dropoffs) AS BIGINT) AS excess_dropoffs,
        min(avg_battery_level) AS lowest_battery
 FROM surges GROUP BY zone, CAST(window_time AT TIME ZONE 'UTC' AS DATE)"""
+
+# A vehicle's state at a time is its latest event before it; a dropoff beats a pickup.
+ZONE_PARKING_LOAD_SQL = f"""WITH {VALID_EVENTS},
+states AS (
+  SELECT vehicle_id, event_ts, event_type, zone, battery_level,
+         lead(event_ts) OVER (PARTITION BY vehicle_id ORDER BY event_ts) AS next_ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id, event_ts
+                                     ORDER BY event_type, zone DESC, battery_level) AS place
+        FROM valid WHERE event_type IN ('dropoff', 'pickup'))
+  WHERE place = 1),
+ends AS (
+  SELECT DISTINCT zone, dock_count, {_ts('(epoch_us(event_ts) // 300000000 + 1) * 300000000')} AS window_end
+  FROM valid JOIN zones USING (zone) WHERE active)
+SELECT e.zone, window_end, count(vehicle_id) AS parked_vehicles,
+       count(vehicle_id) FILTER (battery_level < 30) AS low_battery, dock_count,
+       greatest(count(vehicle_id) - dock_count, 0) AS over_docks
+FROM ends e LEFT JOIN states s
+  ON s.zone = e.zone AND event_type = 'dropoff' AND event_ts < window_end
+ AND (next_ts IS NULL OR next_ts >= window_end)
+GROUP BY e.zone, window_end, dock_count"""
+
+SWAP_OUTCOME_REPORT_SQL = f"""WITH surges AS ({_SURGES_ONLY}), {VALID_EVENTS},
+seen AS (
+  SELECT *, {_ts('(epoch_us(event_ts) // 300000000 + 1) * 300000000 - 1')} AS window_time,
+         max(event_ts) OVER (PARTITION BY vehicle_id, epoch_us(event_ts) // 300000000) AS latest
+  FROM valid),
+worklist AS (
+  SELECT zone, window_time, vehicle_id, latest AS parked_at
+  FROM surges JOIN seen USING (zone, window_time)
+  WHERE event_type = 'dropoff' AND event_ts = latest
+  GROUP BY zone, window_time, vehicle_id, latest HAVING min(seen.battery_level) < 30),
+rides AS (
+  SELECT w.zone, w.window_time, w.vehicle_id, w.parked_at,
+         min({{'at': p.event_ts, 'battery': p.battery_level}}) FILTER (p.event_ts IS NOT NULL) AS ride
+  FROM worklist w LEFT JOIN valid p
+    ON p.vehicle_id = w.vehicle_id AND p.event_type = 'pickup' AND p.event_ts > w.parked_at
+  GROUP BY ALL)
+SELECT s.zone, s.window_time, count(vehicle_id) AS listed,
+       count(*) FILTER (ride.battery >= 30) AS charged, count(*) FILTER (ride.battery < 30) AS still_low,
+       count(vehicle_id) FILTER (ride IS NULL) AS not_ridden,
+       avg(epoch_us(ride.at) - epoch_us(parked_at)) / 60e6 AS mean_wait_minutes
+FROM surges s LEFT JOIN rides r ON r.zone = s.zone AND r.window_time = s.window_time
+GROUP BY s.zone, s.window_time"""
+
+SURGE_ALERT_TIMING_SQL = f"""WITH surges AS ({_SURGES_ONLY}), {VALID_EVENTS},
+closing AS (
+  SELECT s.zone, s.window_time, s.dropoff_count, s.upper_bound, min(published_at) AS closed_at
+  FROM surges s LEFT JOIN valid v ON epoch_us(v.event_ts) >= epoch_us(s.window_time) + 1 + 5000000
+  GROUP BY ALL),
+counted AS (
+  SELECT c.*, count(*) FILTER (published_at <= closed_at) AS n
+  FROM closing c JOIN valid v
+    ON v.zone = c.zone AND event_type = 'dropoff'
+   AND epoch_us(event_ts) // 300000000 = epoch_us(window_time) // 300000000
+  GROUP BY ALL)
+SELECT zone, window_time, closed_at, (epoch_us(closed_at) - epoch_us(window_time) - 1) / 1e6 AS delay_seconds,
+       seen AS counted_dropoffs, dropoff_count - seen AS missed_dropoffs, seen > upper_bound AS seen_in_time
+FROM (SELECT *, CASE WHEN closed_at IS NOT NULL THEN n END AS seen FROM counted)"""
