@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranges import time_ranges
+from ..functions.timefns import utc_date
 from ..operators.embed import DEFAULT_DIM, WRONG_DIMENSION, embed, has_letter_or_digit
 from ..session import new_work_dir
 from ..sources.markdown import file_stem
@@ -110,6 +111,62 @@ def rebuild_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def file_log(spark: SparkSession, target: str) -> RunTable:
+    """Every version of every file that runs of :func:`refresh_index` embedded, or failed to."""
+    return RunTable(spark, target, "run_date date, document_id string, file_name string, chunk string, "
+                                   "modified_at timestamp, embedding array<float>, error string")
+
+
+def refresh_index(files: DataFrame, target: str, model_factory=None, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Embed the files of each day that the vector table at ``target`` lacks, and return the table.
+
+    Days are those of ``modified_at``, in UTC; those of a backlog are embedded
+    together. A day that the table has is never embedded again. New rows are
+    only added, and readers take the newest entry of each ``document_id``, so a
+    run's cost follows the changed files and a run that breaks off changes nothing.
+    """
+    spark = files.sparkSession
+    table = file_log(spark, target)
+    dated = files.withColumn("run_date", utc_date(F.col("modified_at")))
+
+    def lacking(earlier: DataFrame) -> DataFrame:
+        days = F.broadcast(earlier.select("run_date").distinct())  # one row per day
+        return dated.join(days, "run_date", "left_anti")
+
+    def embedded(earlier: DataFrame) -> DataFrame:
+        docs = prepare(lacking(earlier), keep=["modified_at", "run_date"])
+        return embedded_documents(docs, model_factory, dim).select(earlier.columns)
+
+    if not lacking(table.read()).isEmpty():
+        run = uuid.uuid4().hex
+        table.add(run, embedded)
+        for row in refresh_report(table.read(run)).orderBy("run_date").collect():
+            log.info("vector index, files of %s: %d embedded, %d failed", *row)
+    return newest_entries(table.read())
+
+
+def refresh_report(entries: DataFrame) -> DataFrame:
+    """Files embedded and failed per day's run."""
+    return entries.groupBy("run_date").agg(F.count_if(F.col("error").isNull()).alias("embedded"),
+                                           F.count_if(F.col("error").isNotNull()).alias("failed"))
+
+
+def newest_entries(entries: DataFrame) -> DataFrame:
+    """One row per ``document_id``: the embedded file modified last, at equal times the last by name."""
+    newest = F.max(F.struct("modified_at", "file_name", "chunk", "embedding")).alias("newest")
+    return entries.where(F.col("error").isNull()).groupBy("document_id").agg(newest).select(
+        "document_id", *[f"newest.{c}" for c in ("file_name", "chunk", "modified_at", "embedding")])
+
+
+def refresh_vector_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The vector table after a run for every day on which files changed.
+
+    Name the ``target`` to go on with a table from run to run.
+    """
+    return refresh_index(read_table(spark, data_dir, "kb_documents"),
+                         target or new_work_dir(spark, "vector_log"))
+
+
 def raw_documents_index(files: DataFrame, model_factory=None, dim: int = DEFAULT_DIM) -> DataFrame:
     """The unparsed load path: id = file stem, chunk = whole content."""
     docs = files.select(file_stem(F.col("file_name")).alias("document_id"),

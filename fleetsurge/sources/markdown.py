@@ -10,6 +10,8 @@ body when there is a title. One document is one chunk.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +51,11 @@ def _front_matter_value(lines: Column, key: str) -> Column:
 
 
 def prepare_documents(files: DataFrame, content: str = "content",
-                      file_name: str = "file_name") -> DataFrame:
-    """Split front matter from the body; derive ``document_id``, ``title`` and ``chunk``."""
+                      file_name: str = "file_name", keep: Sequence[str] = ()) -> DataFrame:
+    """Split front matter from the body; derive ``document_id``, ``title`` and ``chunk``.
+
+    Columns named in ``keep`` are passed through.
+    """
     text = F.col(content)
     parts = F.split(text, "---", 3)
     framed = text.startswith("---") & (F.size(parts) == 3)
@@ -60,8 +65,8 @@ def prepare_documents(files: DataFrame, content: str = "content",
     doc_id = F.coalesce(_front_matter_value(lines, "document_id"), file_stem(F.col(file_name)))
     title = _front_matter_value(lines, "title")
     staged = files.select(F.col(file_name).alias("file_name"), doc_id.alias("document_id"),
-                          title.alias("title"), body.alias("_body"))
+                          title.alias("title"), body.alias("_body"), *keep)
     chunk = F.when(F.col("title").isNotNull(),
                    F.concat(F.lit("# "), F.col("title"), F.lit("\n\n"), F.col("_body"))
                    ).otherwise(F.col("_body"))
-    return staged.select("file_name", "document_id", "title", chunk.alias("chunk"))
+    return staged.select("file_name", "document_id", "title", chunk.alias("chunk"), *keep)

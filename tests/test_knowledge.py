@@ -141,3 +141,40 @@ def test_rebuild_keeps_old_version_on_failure(spark, data_root, tmp_path):
     same, counts = knowledge.rebuild_index(docs, target, model_factory=Broken)
     assert counts["loaded"] == 0 and same.count() == odd.count()
     assert knowledge.vector_table(spark, target).read_latest().count() == odd.count()
+
+
+def test_daily_refresh_embeds_changed_files_once(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/kb_documents.parquet")
+    target = str(tmp_path / "log")
+    half = knowledge.refresh_index(files.where("modified_at < '2026-08-05'"), target)
+    assert 0 < half.count() < files.count()
+    asked = spark.sparkContext.accumulator(0)
+
+    class Counting:  # made-up model, which embeds empty texts too
+        def embed(self, texts):
+            asked.add(len(texts))
+            return [np.ones(1024, np.float32) for _ in texts]
+
+    table = knowledge.refresh_index(files, target, model_factory=Counting)
+    got = {r.document_id: (r.file_name, r.chunk) for r in table.collect()}
+    prepared = knowledge.prepare(files, keep=["modified_at"]).toPandas().sort_values(["modified_at", "file_name"])
+    late = prepared.modified_at >= pd.Timestamp("2026-08-05").tz_localize(prepared.modified_at.dt.tz)
+    assert 0 < asked.value <= late.sum()
+    ok = prepared[late | prepared.chunk.str.contains(r"[^\W_]", regex=True)]
+    assert got == {r.document_id: (r.file_name, r.chunk) for r in ok.itertuples()}
+
+    before = asked.value
+    assert knowledge.refresh_index(files, target, model_factory=Counting).count() == len(got)
+    assert asked.value == before
+    report = knowledge.refresh_report(knowledge.file_log(spark, target).read()).toPandas()
+    assert (report.embedded + report.failed).sum() == files.count()
+
+
+def test_an_empty_file_replaces_nothing(spark, tmp_path):
+    files = spark.createDataFrame(
+        [("kb/a/x.md", "Open late", "2026-01-01 10:00:00"), ("kb/b/x.md", "", "2026-01-02 10:00:00"),
+         ("kb/c/x.md", "Open early", "2026-01-01 10:00:00")],
+        "file_name string, content string, at string").selectExpr(
+        "file_name", "content", "cast(at as timestamp) modified_at")
+    rows = knowledge.refresh_index(files, str(tmp_path / "log")).collect()
+    assert [(r.document_id, r.file_name) for r in rows] == [("x", "kb/c/x.md")]
