@@ -19,3 +19,17 @@ def test_stages_judge_rows_not_ids(spark):
     assert Counter(map(tuple, clean.collect())) == Counter(usual + odd) - Counter([odd[2]])
     single = corpus_pipeline.keep_one_of_copies(spark, clean, "")
     assert Counter(map(tuple, single.collect())) == Counter(usual + odd[:1])
+
+
+def test_whole_run_packs_what_is_kept(spark, odd_docs, no_docs, tmp_path):
+    # Made-up texts among odd rows: null, empty and very long texts, copies and a repeated row.
+    usual = spark.createDataFrame([(100 + i, made_up_text(100 + i, 60 + i), "xx", "s", 0, "u") for i in range(60)],
+                                  odd_docs.schema)
+    odd_docs.unionByName(usual).write.parquet(f"{tmp_path}/some/documents.parquet")
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    packed = {r.doc_id for r in pieces}
+    assert {100 + i for i in range(60)} <= packed
+    assert not packed & {2, 3, 4, 5, 6}  # copies, and texts without a letter
+    assert len({(r.doc_id, r.piece) for r in pieces}) == len(pieces)
+    no_docs.write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
