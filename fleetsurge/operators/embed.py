@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from ..session import ship_package, spread
 
 DEFAULT_DIM = 1024
+MODEL_ROWS = 512  # texts a model gets at once; their vectors are held together
 WRONG_DIMENSION = "wrong dimension:"
 
 EMBEDDED = T.StructType([
@@ -95,7 +96,8 @@ def embedding_udf(model_factory: Callable[[], object] | None = None,
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = factory()
         for texts in batches:
-            yield _run_model(model, texts, dim)
+            for at in range(0, len(texts), MODEL_ROWS):
+                yield _run_model(model, texts.iloc[at:at + MODEL_ROWS], dim)
 
     return _embed.asNondeterministic()
 

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fleetsurge.operators.embed import MODEL_ROWS, embed
 from fleetsurge.plans import knowledge
 
 
@@ -178,3 +179,14 @@ def test_an_empty_file_replaces_nothing(spark, tmp_path):
         "file_name", "content", "cast(at as timestamp) modified_at")
     rows = knowledge.refresh_index(files, str(tmp_path / "log")).collect()
     assert [(r.document_id, r.file_name) for r in rows] == [("x", "kb/c/x.md")]
+
+
+def test_a_model_gets_few_texts_at_once(spark):
+    class Counter:
+        def embed(self, texts):
+            return [[len(texts)]] * len(texts)
+
+    texts = spark.range(16 * MODEL_ROWS).selectExpr("string(id) AS text")
+    got = embed(texts, "text", model_factory=Counter, dim=1).select("text", "embedding").collect()
+    assert len({r.text for r in got}) == 16 * MODEL_ROWS
+    assert max(r.embedding[0] for r in got) <= MODEL_ROWS
