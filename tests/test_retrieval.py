@@ -1,10 +1,13 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from fleetsurge.operators.retrieval import _prober, build_cell_index, exact_search, search
+from fleetsurge.operators.retrieval import (_map_slices, _prober, _scorer, build_cell_index,
+                                            exact_search, search)
 from fleetsurge.plans import search_jobs
 
 
@@ -146,3 +149,28 @@ def test_candidates_stay_near_the_budget_on_a_large_index(spark):
     best = np.argsort(-sims, axis=1)[:, :3]
     found = [len({f"d{i:05}" for i in best[j]} & {h[0] for h in got[j]}) for j in range(200)]
     assert np.mean(found) / 3 >= 0.9
+
+
+def test_a_block_is_scored_without_a_matrix_of_all_its_pairs():
+    # Generated vectors: 5,000 questions and 6,000 entries, whose cosines would take 240 MB.
+    rng = np.random.default_rng(5)
+    q, e = rng.normal(size=(5_000, 8)).astype("f4"), rng.normal(size=(6_000, 8)).astype("f4")
+    questions = pa.table({"qkey": np.arange(5_000), "embedding": list(q)})
+    entries = pa.table({"entry_id": np.arange(6_000), "embedding": list(e)})
+    tracemalloc.start()
+    got = _scorer(3, 8)(questions, entries).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    q, e = (x.astype("f8") / np.linalg.norm(x.astype("f8"), axis=1, keepdims=True) for x in (q, e))
+    want = np.argsort(-(q @ e.T), axis=1)[:, :3]
+    assert (got.entry_id.to_numpy().reshape(-1, 3) == want).all()
+
+
+def test_vectors_reach_python_in_small_frames(spark):
+    def sizes(frames):
+        for frame in frames:
+            yield pd.DataFrame({"n": [len(frame)]})
+
+    rows = [r.n for r in _map_slices(spark.range(5_000).coalesce(1), sizes, "n long").collect()]
+    assert sum(rows) == 5_000 and max(rows) <= 1024
