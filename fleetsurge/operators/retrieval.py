@@ -139,6 +139,13 @@ def _units(series: pd.Series, dim: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _unit_frames(dim: int):
+    def run(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"unit": list(_units(pdf["embedding"], dim))})
+    return run
+
+
 def _rows_at_once(cells: int) -> int:
     """Rows whose cosines to all centroids fit in a slice's square."""
     return max(1, min(_SLICE, _SLICE * _SLICE // max(cells, 1)))
@@ -187,15 +194,24 @@ def _summer(centroids: np.ndarray, dim: int):
     return run
 
 
-def _seed_centroids(staged: DataFrame, k: int, dim: int, seed: int, passes: int) -> np.ndarray:
-    """Unit centroids from Spark ML's k-means over all entries (at most ``k`` of them)."""
+def _seed_centroids(staged: DataFrame, k: int, dim: int, seed: int, settled: bool) -> np.ndarray:
+    """Unit centroids from Spark ML's k-means over all entries (at most ``k`` of them).
+
+    Spark ML scales vectors itself. A settled index, whose cells are listed, is
+    still seeded with unit vectors, as its cell numbers follow from the exact rows.
+    """
     if k == 1:
         return _units([staged.select("embedding").head()["embedding"]], dim)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=passes).fit(
-        spread(staged.select("embedding")).select(array_to_vector("embedding").alias("features")))
+    vectors = staged.select("embedding")
+    if settled:
+        units = _map_slices(vectors, _unit_frames(dim), "unit array<double>")
+        features = spread(units.select(array_to_vector("unit").alias("features")))
+    else:
+        features = spread(vectors).select(array_to_vector("embedding").alias("features"))
+    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=20 if settled else 5).fit(features)
     centroids = np.array([np.asarray(c) for c in model.clusterCenters()])
     norms = np.linalg.norm(centroids, axis=1)
     return centroids[norms > 0] / norms[norms > 0, None]
@@ -259,7 +275,7 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int | No
     n = counted.get["n"]
     staged = spark.read.parquet(work + "/numbered")
     k = min(cells or math.ceil(n / cell_size), n)
-    centroids = _seed_centroids(staged, k, dim, seed, 20 if settled else 5) if n else np.zeros((0, dim))
+    centroids = _seed_centroids(staged, k, dim, seed, settled) if n else np.zeros((0, dim))
     if settled and n:
         centroids = _settle(staged, centroids, k, dim, max_passes)
     log.info("cell index: %d entries, %d cells", n, len(centroids))
