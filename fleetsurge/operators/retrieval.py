@@ -22,20 +22,24 @@ Search never forms all question-entry pairs:
   threshold. The bound follows from the triangle inequality on the sphere,
   so the result is exact.
 
-Scoring runs per (cell, block) group with ``cogroup().applyInArrow``: a
-block holds about ``entry_block`` entries and ``question_block`` questions,
-so a hot cell is split over many tasks. A vector is sent once for each block
-of the other side, so large blocks keep the shuffle small; within a group,
-matrix products cover a slice of each side at a time, so a task's memory is
-that of its two blocks as floats. Only the numbers and scores of each group's
-top ``k`` leave it; document ids and chunks are joined to the final hits.
+An index for exact search alone is one cell by default: its questions are
+compared with every entry, and no cells have to be found first.
+
+Scoring runs per group, a block of one cell's entries and a block of the
+questions that probe it, so a hot cell is split over many tasks. A task holds
+a group's questions and reads the entries past them, a slice at a time, so its
+memory is that of one question block as floats. A vector is sent once for each
+block of the other side. Only the numbers and scores of each group's top ``k``
+leave it; document ids and chunks are joined to the final hits.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -53,9 +57,8 @@ log = logging.getLogger(__name__)
 DEFAULT_DIM = 1024
 LISTED_CELLS = 64      # cells of a settled index that is listed as a table
 PROBED_CELL = 100      # entries a cell for approximate search: 500 candidates span several cells
-SCANNED_CELL = 16384   # entries a cell for exact search: one block
-ENTRY_BLOCK = 16384    # 64 MB of 1,024 floats each
-QUESTION_BLOCK = 16384
+ENTRY_BLOCK = 32768    # entries that a task reads past its questions
+QUESTION_BLOCK = 16384  # questions that a task holds: 64 MB of 1,024 floats each
 BOUND_MARGIN = 1e-6
 
 
@@ -252,12 +255,12 @@ def _settle(staged: DataFrame, centroids: np.ndarray, k: int, dim: int,
 
 
 def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int | None = None,
-                     cell_size: int = PROBED_CELL, settled: bool = False, seed: int = 7,
+                     cell_size: int | None = PROBED_CELL, settled: bool = False, seed: int = 7,
                      max_passes: int = 1000, work: str | None = None) -> CellIndex:
     """Build the cell index of a vector table; its entries are written to ``work``.
 
-    There are ``cells`` cells, or one per ``cell_size`` entries, and never more
-    than entries. Search is right with any centroids. A ``settled`` index also
+    There are ``cells`` cells, or one per ``cell_size`` entries (one in all if
+    that is None), and never more than entries. Search is right with any centroids. A ``settled`` index also
     has no empty cell and its centroids are the means of their members; the
     build fails if that is not reached in ``max_passes`` passes. The centroids
     are held in memory by every task: 10,000 cells of 1,024 elements take 80 MB.
@@ -274,15 +277,17 @@ def build_cell_index(vectors: DataFrame, dim: int = DEFAULT_DIM, cells: int | No
      .write.mode("overwrite").parquet(work + "/numbered"))
     n = counted.get["n"]
     staged = spark.read.parquet(work + "/numbered")
-    k = min(cells or math.ceil(n / cell_size), n)
+    k = min(cells or (math.ceil(n / cell_size) if cell_size else 1), n)
     centroids = _seed_centroids(staged, k, dim, seed, settled) if n else np.zeros((0, dim))
     if settled and n:
         centroids = _settle(staged, centroids, k, dim, max_passes)
     log.info("cell index: %d entries, %d cells", n, len(centroids))
-    placed = _map_slices(staged, _assigner(centroids, dim), _CELL_SCHEMA) if n else (
-        staged.withColumns({"cell": F.lit(0), "own_cos": F.lit(1.0)}))
-    placed.write.mode("overwrite").parquet(work + "/entries")
-    entries = spark.read.parquet(work + "/entries")
+    if k > 1 or settled and n:
+        _map_slices(staged, _assigner(centroids, dim), _CELL_SCHEMA).write.mode(
+            "overwrite").parquet(work + "/entries")
+        entries = spark.read.parquet(work + "/entries")
+    else:  # a single cell is always probed, so its radius may be the largest there is
+        entries = staged.withColumns({"cell": F.lit(0), "own_cos": F.lit(-1.0)})
     if settled and len(centroids) < k:
         entries, centroids = _split_copies(entries, centroids, k)
     sizes = np.zeros(len(centroids), dtype=np.int64)
@@ -363,51 +368,115 @@ def _best(qkeys: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.
 
 
 def _scorer(k: int, dim: int):
-    def score(questions: pa.Table, entries: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for part in entries.to_batches(max_chunksize=_SLICE):
-            e, ids = _doubles(part["embedding"], dim), part["entry_id"].to_numpy()
+    """Each question's ``k`` best entries; the entries come in order, in one table or in batches."""
+    def score(questions: pa.Table, entries: pa.Table | Iterable[pa.RecordBatch]) -> pa.Table:
+        asked = questions.to_batches(max_chunksize=_SLICE)
+        scores = [np.full((len(part), k), -np.inf) for part in asked]
+        ids = [np.full((len(part), k), -1) for part in asked]
+        batches = entries.to_batches() if isinstance(entries, pa.Table) else entries
+        for part in (batch.slice(at, _SLICE) for batch in batches
+                     for at in range(0, batch.num_rows, _SLICE)):
+            e, e_ids = _doubles(part["embedding"], dim), part["entry_id"].to_numpy()
             en = np.linalg.norm(e, axis=1)
-            take = min(k, len(ids))
-            for asked in questions.to_batches(max_chunksize=_SLICE):
-                q, qkeys = _doubles(asked["embedding"], dim), asked["qkey"].to_numpy()
-                sims = (q @ e.T) / (np.linalg.norm(q, axis=1)[:, None] * en[None, :])
-                kth = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
-                rows, cols = np.nonzero(sims >= kth[:, None])
-                scores = sims[rows, cols]
-                best = _best(rows, ids[cols], scores, k)
-                found.append((qkeys[rows[best]], ids[cols[best]], scores[best]))
-        qkeys, ids, scores = (np.concatenate(column) for column in zip(*found))
-        best = _best(qkeys, ids, scores, k)
-        return pa.table({"qkey": qkeys[best], "entry_id": ids[best], "score": scores[best]})
+            for i, block in enumerate(asked):
+                q = _doubles(block["embedding"], dim)
+                sims = q @ e.T
+                sims /= np.linalg.norm(q, axis=1)[:, None] * en[None, :]
+                kth = scores[i][:, -1:]
+                if np.isneginf(kth).any():
+                    take = min(k, len(e))
+                    rows, cols = np.nonzero(sims >= -np.partition(-sims, take - 1, axis=1)[:, take - 1:take])
+                else:  # at equal scores the earlier entry stays
+                    rows, cols = np.nonzero(sims > kth)
+                if len(rows):
+                    of = np.concatenate([np.repeat(np.arange(len(q)), k), rows])
+                    all_ids = np.concatenate([ids[i].ravel(), e_ids[cols]])
+                    all_scores = np.concatenate([scores[i].ravel(), sims[rows, cols]])
+                    best = _best(of, all_ids, all_scores, k)
+                    ids[i], scores[i] = all_ids[best].reshape(-1, k), all_scores[best].reshape(-1, k)
+        qkeys = np.repeat(questions["qkey"].to_numpy(), k)
+        found_ids, found = (np.concatenate([np.zeros((0, k), x), *parts]).ravel()
+                            for x, parts in ((np.int64, ids), (float, scores)))
+        real = found_ids >= 0
+        return pa.table({"qkey": qkeys[real], "entry_id": found_ids[real], "score": found[real]})
     return score
 
 
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Stretches of rows of one group and side, with the two."""
+    for batch in batches:
+        group = batch["group"].to_numpy()
+        is_entry = batch["is_entry"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero((np.diff(group) != 0) | (np.diff(is_entry.astype(np.int8)) != 0)) + 1
+        for start, end in zip([0, *starts], [*starts, len(group)]):
+            if end > start:
+                yield (int(group[start]), bool(is_entry[start])), batch.slice(start, end - start)
+
+
+def _group_scorer(k: int, dim: int):
+    """Scores rows sorted by group, each with its questions first and then its entries."""
+    score = _scorer(k, dim)
+
+    def named(part: pa.RecordBatch, key: str) -> pa.RecordBatch:
+        return pa.record_batch({key: part["id"], "embedding": part["embedding"]})
+
+    def run(batches):
+        asking, questions = None, None
+        for (group, is_entry), parts in groupby(_runs(batches), key=lambda found: found[0]):
+            if not is_entry:
+                asking, questions = group, pa.Table.from_batches(named(p, "qkey") for _, p in parts)
+            elif group == asking:
+                yield from score(questions, (named(p, "entry_id") for _, p in parts)).to_batches()
+    return run
+
+
+def _blocks(sizes: list[int], asked: list[int], tasks: int, entry_block: int,
+            question_block: int) -> list[tuple[int, int, int, int]]:
+    """Each probed cell's number, first group, entry blocks and question blocks.
+
+    Entries are cut finer than ``entry_block`` if that keeps more tasks busy,
+    but not so fine that more questions than entries are sent.
+    """
+    rows, groups = [], 0
+    per_cell = math.ceil(tasks / max(1, sum(n > 0 for n in asked)))
+    for cell, (size, n) in enumerate(zip(sizes, asked)):
+        if size and n:
+            q_blocks = math.ceil(n / question_block)
+            finer = min(math.ceil(per_cell / q_blocks), size * q_blocks // n, size // _SLICE)
+            e_blocks = max(math.ceil(size / entry_block), finer)
+            rows.append((cell, groups, e_blocks, q_blocks))
+            groups += e_blocks * q_blocks
+    return rows
+
+
 def _score_pairs(pairs: DataFrame, questions: DataFrame, index: CellIndex, k: int,
                  entry_block: int, question_block: int) -> DataFrame:
     """Top-k candidates per (question, probed cell) as (qkey, entry_id, score)."""
     spark = pairs.sparkSession
     per_cell = {r["cell"]: r["n"] for r in
                 pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = []
-    for c in range(len(index.sizes)):
-        e_blocks = max(1, math.ceil(int(index.sizes[c]) / entry_block))
-        q_blocks = max(1, math.ceil(per_cell.get(c, 0) / question_block))
-        rows.append((c, e_blocks, q_blocks))
-    blocks = F.broadcast(spark.createDataFrame(rows, "cell int, e_blocks int, q_blocks int"))
+    sizes = index.sizes.tolist()
+    asked = [per_cell.get(c, 0) for c in range(len(sizes))]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = _blocks(sizes, asked, tasks, entry_block, question_block)
+    sent = sum(sizes[c] * q_blocks + asked[c] * e_blocks for c, _, e_blocks, q_blocks in rows)
+    blocks = F.broadcast(spark.createDataFrame(
+        rows, "cell int, first int, e_blocks int, q_blocks int"))
+    e_block, q_block = F.col("e_block"), F.col("q_block")
+    group = (F.col("first") + e_block * F.col("q_blocks") + q_block).alias("group")
     q_side = (pairs.join(blocks, "cell")
               .join(questions.select("qkey", "embedding"), "qkey")
               .withColumn("q_block", F.pmod(F.xxhash64("qkey"), F.col("q_blocks")).cast("int"))
               .withColumn("e_block", F.explode(F.sequence(F.lit(0), F.col("e_blocks") - 1)))
-              .select("cell", "e_block", "q_block", "qkey", "embedding"))
+              .select(group, F.lit(False).alias("is_entry"), F.col("qkey").alias("id"), "embedding"))
     e_side = (index.entries.select("cell", "entry_id", "embedding").join(blocks, "cell")
               .withColumn("e_block", F.pmod(F.col("entry_id"), F.col("e_blocks")).cast("int"))
               .withColumn("q_block", F.explode(F.sequence(F.lit(0), F.col("q_blocks") - 1)))
-              .select("cell", "e_block", "q_block", "entry_id", "embedding"))
-    keys = ["cell", "e_block", "q_block"]
-    scorer = _scorer(k, index.dim)
-    return (q_side.groupBy(*keys).cogroup(e_side.groupBy(*keys))
-            .applyInArrow(scorer, _CANDIDATE_SCHEMA))
+              .select(group, F.lit(True).alias("is_entry"), F.col("entry_id").alias("id"), "embedding"))
+    return (q_side.unionByName(e_side)
+            .repartitionById(max(tasks, math.ceil(sent / entry_block)), F.col("group"))
+            .sortWithinPartitions("group", "is_entry", "id")
+            .mapInArrow(_group_scorer(k, index.dim), _CANDIDATE_SCHEMA))
 
 
 def _top_k(candidates: DataFrame, k: int) -> DataFrame:
@@ -445,6 +514,9 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
         raise ValueError(method)
 
     def scored(asking: DataFrame, budget: int, beyond: bool = False) -> DataFrame:
+        if len(index.sizes) == 1:
+            return _score_pairs(asking.select("qkey", F.lit(0).alias("cell")), valid, index, k,
+                                entry_block, question_block)
         name = f"{work}/{'more' if beyond else 'first'}"
         _map_slices(asking, _prober(index, budget, beyond), _PROBE_SCHEMA).write.mode(
             "overwrite").parquet(name + "_cells")
@@ -473,7 +545,7 @@ def search(questions: DataFrame, index: CellIndex, key: str = "question_id",
 class ExactSearcher:
     """Exact top-k over one vector table, for many question sets: the index is built once."""
 
-    def __init__(self, vectors: DataFrame, dim: int = DEFAULT_DIM, cell_size: int = SCANNED_CELL,
+    def __init__(self, vectors: DataFrame, dim: int = DEFAULT_DIM, cell_size: int | None = None,
                  work: str | None = None):
         self.dim = dim
         self.index = build_cell_index(vectors, dim=dim, cell_size=cell_size,
@@ -486,6 +558,6 @@ class ExactSearcher:
 
 def exact_search(questions: DataFrame, vectors: DataFrame, key: str = "question_id",
                  embedding: str = "embedding", k: int = 3, dim: int = DEFAULT_DIM,
-                 cell_size: int = SCANNED_CELL, work: str | None = None) -> DataFrame:
+                 cell_size: int | None = None, work: str | None = None) -> DataFrame:
     """Exact top-k of each question over a vector table."""
     return ExactSearcher(vectors, dim, cell_size, work)(questions, key, embedding, k, work)

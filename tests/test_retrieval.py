@@ -6,7 +6,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from fleetsurge.operators.retrieval import (_map_slices, _prober, _scorer, build_cell_index,
+from fleetsurge.operators.retrieval import (ENTRY_BLOCK, QUESTION_BLOCK, _blocks, _group_scorer,
+                                            _map_slices, _prober, _scorer, build_cell_index,
                                             exact_search, search)
 from fleetsurge.plans import search_jobs
 
@@ -174,3 +175,48 @@ def test_vectors_reach_python_in_small_frames(spark):
 
     rows = [r.n for r in _map_slices(spark.range(5_000).coalesce(1), sizes, "n long").collect()]
     assert sum(rows) == 5_000 and max(rows) <= 1024
+
+
+def test_entries_are_read_past_the_questions_and_not_held():
+    # Generated vectors: 2 groups of 50 questions and 40,000 entries, 5 MB of entries in all.
+    rng = np.random.default_rng(8)
+    dim, n, taken, asked, read = 16, 2_000, [], [], []
+
+    def batch(group, is_entry, ids):
+        x = rng.normal(size=(len(ids), dim)).astype("f4")
+        (read if is_entry else asked).append((group, x))
+        return pa.record_batch({"group": np.full(len(ids), group, np.int32),
+                                "is_entry": np.full(len(ids), is_entry), "id": ids,
+                                "embedding": pa.array(list(x), pa.list_(pa.float32()))})
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for group in range(2):
+            yield batch(group, False, np.arange(50) + 50 * group)
+            for at in range(0, 20_000, n):
+                taken.append(pa.total_allocated_bytes() - before)
+                yield batch(group, True, np.arange(at, at + n))
+
+    got = pa.Table.from_batches(_group_scorer(3, dim)(batches())).to_pandas()
+    assert max(taken) < 4 * n * dim * 4
+    for group in range(2):
+        q, e = (np.concatenate([x for g, x in side if g == group]).astype("f8") for side in (asked, read))
+        sims = q @ e.T / (np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(e, axis=1))
+        own = got[got.qkey // 50 == group]
+        assert (own.entry_id.to_numpy().reshape(-1, 3) == np.argsort(-sims, axis=1)[:, :3]).all()
+
+
+@pytest.mark.parametrize("tasks", [8, 200])
+def test_vectors_sent_for_exact_search(tasks):
+    entries, questions = 360_000, 120_000
+    [(_, _, e_blocks, q_blocks)] = _blocks([entries], [questions], tasks, ENTRY_BLOCK, QUESTION_BLOCK)
+    assert entries * q_blocks + questions * e_blocks <= 2 * entries * q_blocks
+    assert q_blocks == 8 and e_blocks * q_blocks >= min(tasks, 64)
+
+
+def test_exact_search_needs_no_cells(spark):
+    rows = [(f"d{i}", "", [float(i), 1.0]) for i in range(50)]
+    vectors = spark.createDataFrame(rows, "document_id string, chunk string, embedding array<float>")
+    index = build_cell_index(vectors, dim=2, cell_size=None)
+    assert index.sizes.tolist() == [50] and index.radii.tolist() == [np.pi]
+    assert "MapInArrow" not in index.entries._jdf.queryExecution().toString()
