@@ -460,8 +460,10 @@ def _score_pairs(pairs: DataFrame, questions: DataFrame, index: CellIndex, k: in
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = _blocks(sizes, asked, tasks, entry_block, question_block)
     sent = sum(sizes[c] * q_blocks + asked[c] * e_blocks for c, _, e_blocks, q_blocks in rows)
-    blocks = F.broadcast(spark.createDataFrame(
-        rows, "cell int, first int, e_blocks int, q_blocks int"))
+    names = ["cell", "first", "e_blocks", "q_blocks"]
+    columns = np.array(rows, np.int32).reshape(-1, len(names)).T
+    # A table made from Arrow starts no Python workers, which would stay beside the scoring ones.
+    blocks = F.broadcast(spark.createDataFrame(pa.table(list(columns), names)))
     e_block, q_block = F.col("e_block"), F.col("q_block")
     group = (F.col("first") + e_block * F.col("q_blocks") + q_block).alias("group")
     q_side = (pairs.join(blocks, "cell")
