@@ -13,23 +13,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass hangs neighbours on the smallest node seen from them, first the
     larger ones, then the smaller ones, until every node hangs directly on its
-    smallest. The number of passes grows with the logarithm of the graph, a
+    smallest; links that already do so need no pass. The number of passes grows
+    with the logarithm of the graph, a
     node with very many links is combined before it is shuffled, and each pass
     is checkpointed, so losing an executor costs one pass at most.
     """
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = links.where("a != b").select(high, low).distinct().checkpoint()
-    before = None
-    while (now := _digest(edges)) != before:
-        before = now
+    while not _all_hang_directly(edges):
         edges = _hang_smaller(_hang_larger(edges)).checkpoint()
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return ends.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
                             .distinct())
 
 
-def _digest(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _all_hang_directly(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node at most, which itself hangs on none."""
+    ends = edges.selectExpr("inline(array(struct(a node, 1 hangs), struct(b node, 0 hangs)))")
+    return ends.groupBy("node").agg(F.sum("hangs").alias("n"), F.min("hangs").alias("least")).where(
+        "n > 1 or n = 1 and least = 0").agg(F.count("*")).first()[0] == 0
 
 
 def _hang_larger(edges: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def _hang_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
     return (both.where("b > a").join(least, "a")
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.col("least").alias("b")))
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:

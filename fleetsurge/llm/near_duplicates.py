@@ -37,7 +37,7 @@ from .words import keys, mix, shingle_set, word_hashes
 
 _PLACES = 48          # length of a signature
 _ORDERS = 16          # sorted orders of it; 3 places each let 0.9998 of links at 0.75 meet
-_DEPTHS = range(3, 13)
+_DEPTHS = [range(3, 4), range(4, 8), range(8, 13)]  # places that must agree; each step takes several
 _RARITY_SLOTS = 2 ** 20  # counters that shingles are ordered by
 _WORDS = 8            # of 64 bits, in the bitmap of a set
 _MEMBER_BITS = 2 ** 26  # size of the broadcast table of documents with neighbours: 8 MiB
@@ -81,8 +81,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         crowded.write.parquet(f"{work}/crowded")
         crowded = spark.read.parquet(f"{work}/crowded")
         _shingles_of(texts, crowded).join(crowded, "id", "left_semi").write.parquet(f"{work}/shingles")
-        links = _crowd_links(spark.read.parquet(f"{work}/shingles"), links, percent, region, work)
-    groups = connected_components(links)
+        groups = _crowd_groups(spark.read.parquet(f"{work}/shingles"), links, percent, region, work)
+    else:
+        groups = connected_components(links)
 
     named = (sets.select("set_a", "set_b", F.col("id").alias("node"))
              .join(groups, "node", "left")
@@ -109,22 +110,25 @@ def _links(shingles: DataFrame, neighbours: DataFrame, percent: int) -> DataFram
             .mapInArrow(_linker(percent), _schema(shingles, "a {0}, b {0}")))
 
 
-def _crowd_links(shingles: DataFrame, links: DataFrame, percent: int, region: int,
-                 work: str) -> DataFrame:
-    """Add to ``links`` what still joins documents of crowded regions."""
+def _crowd_groups(shingles: DataFrame, links: DataFrame, percent: int, region: int,
+                  work: str) -> DataFrame:
+    """Groups by ``links`` and by what else joins documents of crowded regions."""
     read = shingles.sparkSession.read.parquet
     _prefixes(shingles, percent).write.parquet(f"{work}/prefixes")
-    prefixes, number = read(f"{work}/prefixes"), 0
-    while True:
-        links.write.parquet(f"{work}/links/{number}")
-        all_links = read(*(f"{work}/links/{k}" for k in range(number + 1)))
-        groups = connected_components(all_links)
-        if number and read(f"{work}/links/{number}").isEmpty():
-            break
-        links = _links(shingles, _spokesmen(prefixes, groups, region), percent)
-        number += 1
+    prefixes, groups, number = read(f"{work}/prefixes"), connected_components(links), 0
+
+    def joined(regions: DataFrame) -> DataFrame | None:
+        """The groups after comparing the regions, or None if that joins none of them."""
+        _links(shingles, regions, percent).write.parquet(f"{work}/links/{number}")
+        found = read(f"{work}/links/{number}")
+        return None if found.isEmpty() else connected_components(groups.toDF("a", "b").unionByName(found))
+
+    while (larger := joined(_spokesmen(prefixes, groups, region))) is not None:
+        groups, number = larger, number + 1
+    number += 1
     _parted_pairs(prefixes, groups, percent).write.parquet(f"{work}/pairs")
-    return all_links.unionByName(_links(shingles, read(f"{work}/pairs"), percent))
+    larger = joined(read(f"{work}/pairs"))
+    return groups if larger is None else larger
 
 
 def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
@@ -240,14 +244,19 @@ def _signatures(texts: list) -> dict:
     return {"n_shingles": sizes, "set_a": prints[0], "set_b": prints[1], "signature": rows}
 
 
-def _order_key(order: int, depth: int) -> str:
-    """The first ``depth`` places of a signature in one of its orders, as one SQL value.
+def _places(order: int, depth: int) -> str:
+    """The first ``depth`` places of a signature in one of its orders, as an SQL array.
 
     An order takes the places in threes; steps of an odd length through the 16
     threes lead every order through all of them, each on another way.
     """
     places = [(order + j // 3 * (2 * order + 1)) % _ORDERS * 3 + j % 3 for j in range(depth)]
-    return f"xxhash64({order}, {', '.join(f'signature[{p}]' for p in places)})"
+    return f"array({', '.join(f'signature[{p}]' for p in places)})"
+
+
+def _key(depth: int) -> str:
+    """One SQL value for an order and its first ``depth`` places."""
+    return f"xxhash64(order, slice(places, 1, {depth}))"
 
 
 def _neighbourhoods(sets: DataFrame, region: int) -> tuple[DataFrame, DataFrame | None]:
@@ -260,28 +269,34 @@ def _neighbourhoods(sets: DataFrame, region: int) -> tuple[DataFrame, DataFrame
     nearly equal; such regions are dealt into blocks that share one document.
     """
     found, parents, cut = [], None, None
-    for depth in _DEPTHS:
-        at = ", ".join(f"struct({_order_key(o, depth - 1)} parent, {_order_key(o, depth)} region)"
-                       for o in range(_ORDERS))
-        entries = sets.selectExpr("id", f"inline(array({at}))")
+    for depths in _DEPTHS:
+        orders = ", ".join(f"struct({o} order, {_places(o, depths[-1])} places)" for o in range(_ORDERS))
+        at = ", ".join(f"struct({_key(d - 1)} parent, {_key(d)} region, {d} depth)" for d in depths)
+        entries = (sets.selectExpr("id", f"inline(array({orders}))")
+                   .selectExpr("id", f"{_key(depths[0] - 1)} root", f"inline(array({at}))"))
         if parents is not None:
-            entries = entries.join(parents, "parent", "left_semi")
+            entries = entries.join(parents.select(F.col("region").alias("root")), "root", "left_semi")
         counts = entries.groupBy("region").agg(
-            F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
+            F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"),
+            F.min("parent").alias("parent"), F.min("depth").alias("depth")).where("n > 1")
         counts = counts.checkpoint()
+        large = counts.where(F.col("n") > region)
+        fitting = counts.where(F.col("n") <= region)
+        if len(depths) > 1:
+            fitting = fitting.where(F.col("depth") == depths[0]).unionByName(fitting.where(
+                F.col("depth") > depths[0]).join(large.select(F.col("region").alias("parent")),
+                                                 "parent", "left_semi"))
         # The same documents often meet in several orders; once is enough.
-        fitting = counts.where(F.col("n") <= region).groupBy("n", "members").agg(
-            F.min("region").alias("region"))
+        fitting = fitting.groupBy("n", "members").agg(F.min("region").alias("region"))
         found.append(entries.join(fitting, "region").select("region", "id"))
-        parents = counts.where(F.col("n") > region).select(F.col("region").alias("parent"), "n")
+        parents = large.where(F.col("depth") == depths[-1]).select("region", "n")
         if parents.isEmpty():
             break
         if cut is None:
-            cut = entries.join(parents.withColumnRenamed("parent", "region"), "region",
-                               "left_semi").select("id").distinct()
+            cut = entries.join(parents, "region", "left_semi").select("id").distinct()
     else:
         blocks = F.ceil(F.col("n") / region)
-        crowded = entries.join(parents.withColumnRenamed("parent", "region"), "region")
+        crowded = entries.join(parents, "region")
         dealt = crowded.select(F.xxhash64("region", F.pmod(F.xxhash64("id"), blocks))
                                .alias("block"), "region", "id", blocks.alias("blocks"))
         shared = dealt.groupBy("region", "blocks").agg(F.min("id").alias("id")).select(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetsurge.llm import (byte_tokens, language, near_duplicates, ngram_scores, packing,
+from fleetsurge.llm import (byte_tokens, components, language, near_duplicates, ngram_scores, packing,
                             quality_model, quality_rules, sharding)
 
 from .conftest import made_up_text
@@ -54,6 +54,13 @@ def test_near_copies_among_many_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
 
 
+def test_links_that_need_no_pass_get_none(spark, monkeypatch):
+    monkeypatch.setattr(components, "_hang_larger", None)  # a pass would fail
+    links = spark.createDataFrame([(1, 2), (3, 1), (7, 8), (8, 8), (None, 1)], "a long, b long")
+    found = components.connected_components(links).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)]
+
+
 def test_shards_are_even_and_few_rows_move(spark, odd_docs, no_docs):
     docs = spark.range(4000).selectExpr("id doc_id", "'made up' text")
     for slack in (0.0, 0.25):
