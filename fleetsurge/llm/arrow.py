@@ -46,22 +46,26 @@ def keep(key, build: Callable[[], object]):
 
 
 def _prepare(make: Callable[[], Callable]) -> Callable:
+    before = set(_KEPT)
     _ASKED.clear()
     function = make()
-    if old := _KEPT.keys() - _ASKED:
-        for key in old:
-            del _KEPT[key]
-        # Freed memory stays with the process unless the C library is told, where it can be.
+    for key in before - _ASKED:
+        del _KEPT[key]
+    if before != _ASKED:  # other work than before
+        # Freed memory stays with the process unless Arrow and the C library are told, where they can be.
+        pa.default_memory_pool().release_unused()
         getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
     return function
 
 
-def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields: str) -> DataFrame:
+def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields: str,
+              wanted: Callable[[pa.RecordBatch], pa.Array] | None = None) -> DataFrame:
     """Replace the column ``text`` by columns that a Python function computes from it.
 
     ``make`` runs once per task and returns the function; that gets a list of
     texts (``None`` for null) and returns one list or Arrow array for each
-    column of ``fields``, a DDL string.
+    column of ``fields``, a DDL string. Rows that are not ``wanted`` are left out
+    by the same worker; a step of its own would keep a second one in memory.
     """
     ship_package(df.sparkSession)
     added = T.StructType.fromDDL(fields)
@@ -71,6 +75,8 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list], dict]], fields:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = _prepare(make)
         for batch in batches:
+            if wanted:
+                batch = batch.filter(wanted(batch))
             at = batch.schema.get_field_index("text")
             rest = [i for i in range(batch.num_columns) if i != at]
             for start, texts in _blocks(batch.column(at)):

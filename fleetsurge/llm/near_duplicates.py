@@ -97,9 +97,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _shingles_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The full shingle sets of the wanted ids, and of a few others by chance."""
     members = texts.sparkSession.sparkContext.broadcast(_member_bits(wanted))
-    met = texts.withColumn("slot", _slot("id")).mapInArrow(
-        _with_neighbours(members), _schema(texts, "id {}, text string"))
-    return map_texts(met, lambda: _shingles, "shingles binary")
+    return map_texts(texts.withColumn("slot", _slot("id")), lambda: _shingles, "shingles binary",
+                     wanted=_has_neighbours(members)).drop("slot")
 
 
 def _links(shingles: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
@@ -326,14 +325,11 @@ def _member_bits(neighbours: DataFrame) -> np.ndarray:
     return table
 
 
-def _with_neighbours(members):
-    """Pass on only the texts of documents whose bit is set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = members.value
-        for batch in batches:
-            slot = batch.column(2).to_numpy(zero_copy_only=False)
-            found = (table[slot // 64] >> (slot % 64)) & 1 == 1
-            yield batch.select([0, 1]).filter(pa.array(found))
+def _has_neighbours(members):
+    """Tells the rows of a batch whose document's bit is set."""
+    def run(batch: pa.RecordBatch) -> pa.Array:
+        slot = batch["slot"].to_numpy(zero_copy_only=False)
+        return pa.array((members.value[slot // 64] >> (slot % 64)) & 1 == 1)
 
     return run
 

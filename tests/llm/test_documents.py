@@ -61,6 +61,16 @@ def test_links_that_need_no_pass_get_none(spark, monkeypatch):
     assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)]
 
 
+def test_one_worker_picks_documents_and_makes_their_shingles(spark, odd_docs, capsys):
+    texts = odd_docs.selectExpr("doc_id id", "text")
+    shingles = near_duplicates._shingles_of(texts, texts.where("id = 9"))
+    shingles.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    w = words(made_up_text(2, 30_000))
+    assert [(r.id, len(r.shingles) // 8) for r in shingles.collect()] == [
+        (9, len({tuple(w[i:i + 5]) for i in range(len(w) - 4)}))]
+
+
 def test_shards_are_even_and_few_rows_move(spark, odd_docs, no_docs):
     docs = spark.range(4000).selectExpr("id doc_id", "'made up' text")
     for slack in (0.0, 0.25):
