@@ -57,8 +57,8 @@ log = logging.getLogger(__name__)
 DEFAULT_DIM = 1024
 LISTED_CELLS = 64      # cells of a settled index that is listed as a table
 PROBED_CELL = 100      # entries a cell for approximate search: 500 candidates span several cells
-ENTRY_BLOCK = 32768    # entries that a task reads past its questions
-QUESTION_BLOCK = 16384  # questions that a task holds: 64 MB of 1,024 floats each
+ENTRY_BLOCK = 65536    # entries that a task reads past its questions
+QUESTION_BLOCK = 65536  # questions that a task holds: 256 MB of 1,024 floats each
 BOUND_MARGIN = 1e-6
 
 
@@ -434,16 +434,19 @@ def _blocks(sizes: list[int], asked: list[int], tasks: int, entry_block: int,
             question_block: int) -> list[tuple[int, int, int, int]]:
     """Each probed cell's number, first group, entry blocks and question blocks.
 
-    Entries are cut finer than ``entry_block`` if that keeps more tasks busy,
-    but not so fine that more questions than entries are sent.
+    A cell is cut into as many groups as keep the tasks busy, and further only
+    where a block would pass its limit, so the vectors sent grow with the rows.
+    For a given number of groups, the fewest are sent if the blocks of both
+    sides are equally large.
     """
     rows, groups = [], 0
     per_cell = math.ceil(tasks / max(1, sum(n > 0 for n in asked)))
     for cell, (size, n) in enumerate(zip(sizes, asked)):
         if size and n:
-            q_blocks = math.ceil(n / question_block)
-            finer = min(math.ceil(per_cell / q_blocks), size * q_blocks // n, size // _SLICE)
-            e_blocks = max(math.ceil(size / entry_block), finer)
+            q_blocks = max(math.ceil(n / question_block),
+                           min(per_cell, round(n / _SLICE), round(math.sqrt(per_cell * n / size))))
+            e_blocks = max(math.ceil(size / entry_block),
+                           min(math.ceil(per_cell / q_blocks), size * q_blocks // n, size // _SLICE))
             rows.append((cell, groups, e_blocks, q_blocks))
             groups += e_blocks * q_blocks
     return rows

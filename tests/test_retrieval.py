@@ -206,12 +206,21 @@ def test_entries_are_read_past_the_questions_and_not_held():
         assert (own.entry_id.to_numpy().reshape(-1, 3) == np.argsort(-sims, axis=1)[:, :3]).all()
 
 
-@pytest.mark.parametrize("tasks", [8, 200])
-def test_vectors_sent_for_exact_search(tasks):
+@pytest.mark.parametrize("tasks, blocks", [(8, 2), (200, 8)])
+def test_vectors_sent_for_exact_search(tasks, blocks):
     entries, questions = 360_000, 120_000
     [(_, _, e_blocks, q_blocks)] = _blocks([entries], [questions], tasks, ENTRY_BLOCK, QUESTION_BLOCK)
     assert entries * q_blocks + questions * e_blocks <= 2 * entries * q_blocks
-    assert q_blocks == 8 and e_blocks * q_blocks >= min(tasks, 64)
+    assert q_blocks == blocks and e_blocks * q_blocks >= min(tasks, 64)
+
+
+def test_vectors_sent_grow_with_the_rows():
+    sent = []
+    for times in (1, 10, 60):
+        entries, questions = 6_200 * times, 2_000 * times
+        [(_, _, e_blocks, q_blocks)] = _blocks([entries], [questions], 12, ENTRY_BLOCK, QUESTION_BLOCK)
+        sent.append((entries * q_blocks + questions * e_blocks) / times)
+    assert sent == [sent[0]] * 3
 
 
 def test_exact_search_needs_no_cells(spark):
