@@ -33,3 +33,13 @@ def test_whole_run_packs_what_is_kept(spark, odd_docs, no_docs, tmp_path):
     assert len({(r.doc_id, r.piece) for r in pieces}) == len(pieces)
     no_docs.write.parquet(f"{tmp_path}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_stored_rows_keep_their_keys(spark, odd_docs, tmp_path, monkeypatch):
+    corpus_pipeline.keep_known_languages(spark, odd_docs, "").write.parquet(f"{tmp_path}/known")
+    known = spark.read.parquet(f"{tmp_path}/known")
+    assert known.drop("_row_key").columns == odd_docs.columns
+    assert known.select("_row_key").distinct().count() == known.count() > 0
+    monkeypatch.setattr(corpus_pipeline, "new_work_dir", None)  # no second copy of the rows is written
+    for stage in (corpus_pipeline.keep_usual_texts, corpus_pipeline.keep_one_of_copies):
+        assert stage(spark, known, "").columns == known.columns
