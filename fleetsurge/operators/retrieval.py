@@ -461,7 +461,9 @@ def _score_pairs(pairs: DataFrame, questions: DataFrame, index: CellIndex, k: in
     sizes = index.sizes.tolist()
     asked = [per_cell.get(c, 0) for c in range(len(sizes))]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _blocks(sizes, asked, tasks, entry_block, question_block)
+    # More groups than tasks that run at once would only send the vectors more often.
+    at_once = min(tasks, spark.sparkContext.defaultParallelism)
+    rows = _blocks(sizes, asked, at_once, entry_block, question_block)
     sent = sum(sizes[c] * q_blocks + asked[c] * e_blocks for c, _, e_blocks, q_blocks in rows)
     names = ["cell", "first", "e_blocks", "q_blocks"]
     columns = np.array(rows, np.int32).reshape(-1, len(names)).T

@@ -6,6 +6,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from fleetsurge.operators import retrieval
 from fleetsurge.operators.retrieval import (ENTRY_BLOCK, QUESTION_BLOCK, _blocks, _group_scorer,
                                             _map_slices, _prober, _scorer, build_cell_index,
                                             exact_search, search)
@@ -223,6 +224,20 @@ def test_vectors_sent_grow_with_the_rows():
     assert sent == [sent[0]] * 3
 
 
+def test_more_shuffle_partitions_send_no_more_vectors(spark, monkeypatch):
+    cut, tasks = retrieval._blocks, []
+    monkeypatch.setattr(retrieval, "_blocks", lambda *args: tasks.append(args[2]) or cut(*args))
+    vectors = spark.createDataFrame([("d", "", [1.0, 2.0])], "document_id string, chunk string, embedding array<float>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (4, 100):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            exact_search(vectors.selectExpr("1L question_id", "embedding"), vectors, dim=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks == [4, 4]
+
+
 def test_exact_search_needs_no_cells(spark):
     rows = [(f"d{i}", "", [float(i), 1.0]) for i in range(50)]
     vectors = spark.createDataFrame(rows, "document_id string, chunk string, embedding array<float>")
