@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..session import new_work_dir
 from ..sources.tables import read_table
 from .arrow import count_keys, keyed_texts, map_texts
-from .words import keys, mix, word_hashes
+from .words import keys, mix, words_of
 
 _END, _PAIR = keys(2, 11)
 _GROWTH = 1.5              # counts of one level differ by less than this factor
@@ -105,8 +105,8 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
 
 def _tokens(texts: list) -> tuple[np.ndarray, np.ndarray]:
     """All tokens in a row, and the number of each text's."""
-    each = [np.append(word_hashes(text), _END) for text in texts]
-    return np.concatenate(each), np.array([len(x) for x in each])
+    words, counts = words_of(texts)
+    return np.insert(words, np.cumsum(counts), _END), counts + 1
 
 
 def _words(texts: list) -> tuple:
@@ -218,13 +218,13 @@ class Model:
 
     def count(self, asked: np.ndarray) -> np.ndarray:
         """Quantised counts: the middle of the highest level whose every lower level is there."""
-        level, open_ = np.zeros(len(asked)), np.arange(len(asked))
+        table, level, open_ = self.table.ravel(), np.zeros(len(asked)), np.arange(len(asked))
         while len(open_):
             key = asked[open_]
-            region = _region(key).astype(int)
+            region = _region(key).astype(int) * self.table.shape[1]
             there = np.ones(len(key), bool)
             for place in _bits(key, level[open_] + 1):
-                there &= (self.table[region, place >> 3] >> (7 - (place & 7))) & 1 == 1
+                there &= (table[region + (place >> 3)] >> (7 - (place & 7))) & 1 == 1
             open_ = open_[there]
             level[open_] += 1
         low = np.ceil(_GROWTH ** (level - 1))
@@ -253,6 +253,9 @@ class Model:
         second, after = second[inside], after[inside]
         together = np.minimum(self.count(pair)[back], known[after])
         terms[second] += np.log10(together + _TRUST * chance[after])
+        total = lambda values: np.bincount(owner, values, len(texts))
+        if self.part:  # what else is asked of a text came with the first part
+            return {"score": total(terms)}
 
         exact = exact[at]
         rare = np.flatnonzero(~frequent[at])
@@ -261,7 +264,6 @@ class Model:
         new = np.flatnonzero(np.append(True, (who[1:] != who[:-1]) | (what[1:] != what[:-1]))[:len(who)])
         times = np.diff(np.append(new, len(who)))
         ends = pa.array(np.searchsorted(who[new], np.arange(len(texts) + 1)), pa.int32())
-        total = lambda values: np.bincount(owner, values, len(texts))
         return {"n_tokens": sizes, "n_known": total(exact > 0).astype(int),
                 "logs": total(np.log10(exact + 1)), "score": total(terms),
                 "rare": pa.ListArray.from_arrays(ends, pa.array(what[new].view(np.int64))),

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from fleetsurge.llm import (byte_tokens, components, language, near_duplicates, ngram_scores, packing,
                             quality_model, quality_rules, sharding)
+from fleetsurge.llm.words import word_hashes, words_of
 
 from .conftest import made_up_text
 
@@ -216,3 +217,20 @@ def test_best_fit_closes_the_fullest():
     packer = packing.BestFit(10, 2)
     # The third bin closes the second, the fullest; 4 still fits into the first.
     assert [packer.place(n) for n in (6, 7, 8, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 8)]
+
+
+def test_texts_hashed_together_keep_their_words():
+    # Made-up texts: null, empty, only white space, and longer than what is hashed at once.
+    texts = ["One two", None, "", " \n", "two", "é x", made_up_text(1, 9000), "x" * 5000, " y ", None]
+    found, counts = words_of(texts)
+    each = [word_hashes(text) for text in texts]
+    assert counts.tolist() == [len(x) for x in each]
+    assert found.tolist() == [x for words in each for x in words.tolist()]
+    assert [len(x) for x in words_of([])] == [0, 0]
+
+
+def test_later_parts_of_the_filter_give_only_their_terms():
+    table = np.zeros((256, 2 ** 18), np.uint8)
+    words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    first, second = (ngram_scores.Model(table, part, 2, 10).score(["a b", None], words, counts) for part in (0, 1))
+    assert list(second) == ["score"] and set(first) > {"score", "n_tokens", "rare"}
